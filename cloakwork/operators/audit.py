@@ -29,6 +29,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, LongType, StringType, Str
                                StructType, TimestampType)
 
 from cloakwork.session import new_run_dir
+from cloakwork.sources.tables import read_parquet_or_empty
 
 PAYLOAD = ["clientname", "tablename", "crf_columns_list"]
 KEY = ["log_name", "entry_id"]
@@ -228,12 +229,7 @@ class AuditStore:
 
     # ---- reading
     def _read(self, sub: str, schema: StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.path}/{sub}")
-        except Exception as err:  # a store or log not written yet reads as empty
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower():
-                return self.spark.createDataFrame([], schema)
-            raise
+        return read_parquet_or_empty(self.spark, f"{self.path}/{sub}", schema)
 
     def _generations(self) -> DataFrame:
         schema = StructType([StructField("log_name", StringType()), StructField("generation", LongType()),
@@ -284,6 +280,28 @@ class AuditStore:
         self.commit(rows)
         return self.changes().where((F.col("log_name") == log_name) & (F.col("version") == version))
 
+    def append_missing(self, log_name: str, records: DataFrame, run_ts) -> int:
+        """Append records (carrying their own ``entry_id``) not yet in ``log_name``, as one version.
+
+        Retrying with the same entry ids appends nothing twice; when every entry is
+        already logged, no version is added.  Returns the number of rows appended.
+        """
+        logged = self.changes().where(F.col("log_name") == log_name).select("entry_id").distinct()
+        missing = records.join(logged, "entry_id", "left_anti").checkpoint(eager=True)
+        count = missing.count()
+        if count == 0:
+            return 0
+        last = self.last_version(log_name)
+        version = 0 if last is None else last + 1
+        self.commit(missing.select(
+            F.lit(log_name).alias("log_name"), "entry_id", F.lit(version).cast("bigint").alias("version"),
+            F.lit("WRITE").alias("operation"), F.lit(True).alias("live"),
+            F.col("clientname").cast("string").alias("clientname"),
+            F.col("tablename").cast("string").alias("tablename"),
+            F.col("crf_columns_list").cast("array<string>").alias("crf_columns_list"),
+            F.lit(run_ts).cast("timestamp").alias("event_ts")))
+        return count
+
     def drop(self, log_name: str, run_ts=None) -> None:
         """Drop every version of ``log_name``; other logs are untouched."""
         generation = self.current_generation(log_name) + 1

@@ -158,12 +158,17 @@ def added_columns(before: DataFrame, after: DataFrame) -> list[str]:
 
 # --------------------------------------------------------------------------- strict
 
-def check_rules_strict(columns: list[str], lines: list[RuleLine]) -> tuple[dict[str, tuple[str, str]], list[RuleProblem]]:
+def check_rules_strict(columns: list[str] | None, lines: list[RuleLine]) -> tuple[dict[str, tuple[str, str]], list[RuleProblem]]:
     """Validate one family's lines against a table's columns.
 
     Returns the winning ``{column: (field, token)}`` map (trimmed, per field ignoring
     case, highest line wins) and the list of problems, empty when the set is valid.
+    With ``columns`` None only tokens and conflicts are checked.
     """
+    if columns is None:
+        keys = {line.field_name.strip().lower() for line in lines}
+        _, problems = check_rules_strict(sorted(keys), lines)
+        return {}, problems
     by_field: dict[str, list[RuleLine]] = defaultdict(list)
     for line in lines:
         by_field[line.field_name.strip().lower()].append(line)

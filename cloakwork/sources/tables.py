@@ -43,3 +43,14 @@ def bounded_rows(df: DataFrame, max_rows: int = CONFIG_MAX_ROWS) -> list:
     if len(rows) > max_rows:
         raise ValueError(f"configuration table exceeds {max_rows} rows")
     return rows
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a Parquet folder with a fixed schema; a folder not written yet reads as empty."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as err:
+        text = str(err)
+        if "PATH_NOT_FOUND" in text or "does not exist" in text.lower():
+            return spark.createDataFrame([], schema)
+        raise
