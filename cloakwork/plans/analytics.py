@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cloakwork.operators import claims as ops
 from cloakwork.operators import identity, profiling, reshape, rules, tokens, validation
 from cloakwork.plans.rules import FAMILY_TABLES
+from cloakwork.plans.sql_parts import LATEST_CLAIMS_CTE, LATEST_MEMBERS_CTE, cents_sql, hmac_sql
 from cloakwork.session import new_run_dir
 from cloakwork.sources.config import load_rule_sets
 from cloakwork.sources.tables import read_table
@@ -205,3 +206,110 @@ def pii_column_detection(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.max(F.struct("first_line", "rule_token")).getField("rule_token").alias("rule_token"))
     )
     return profiling.suggest_rules(profiles, table_rules)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+LATEST_CLAIM_VERSIONS_SQL = f"WITH {LATEST_CLAIMS_CTE} SELECT * FROM latest_claims"
+
+LATE_CLAIMS_BY_SERVICE_MONTH_SQL = f"""
+WITH {LATEST_CLAIMS_CTE},
+lags AS (SELECT strftime(service_date, '%Y-%m') AS service_month,
+                epoch_us(received_ts) - epoch_us(CAST(service_date AS TIMESTAMP)) AS lag FROM latest_claims)
+SELECT service_month, count(*) AS claims,
+       count(*) FILTER (WHERE lag > CAST(30 AS BIGINT) * 86400 * 1000000) AS late_claims,
+       CAST(floor(max(lag) / 86400000000.0) AS BIGINT) AS max_lag_days
+FROM lags GROUP BY service_month"""
+
+TOP_TEN_MEMBERS_BY_CLAIMS_SQL = f"""
+WITH {LATEST_CLAIMS_CTE},
+per_member AS (SELECT member_id, count(*) AS claims FROM latest_claims WHERE member_id IS NOT NULL GROUP BY member_id),
+total AS (SELECT sum(claims) AS n FROM per_member)
+SELECT CAST(row_number() OVER (ORDER BY claims DESC, member_id) AS INTEGER) AS rank, member_id, claims,
+       claims / n AS share
+FROM per_member, total ORDER BY claims DESC, member_id LIMIT 10"""
+
+K_ANONYMITY_GROUPS_SQL = f"""
+WITH {LATEST_MEMBERS_CTE}
+SELECT gender, dept, count(*) AS members, count(*) < 5 AS below_k FROM latest_members GROUP BY gender, dept"""
+
+CENTRAL_TIME_ARRIVALS_SQL = """
+SELECT claim_id, received_ts, strftime(timezone('US/Central', received_ts), '%Y-%m-%d %H:%M:%S') AS received_local
+FROM claim_history"""
+
+FIRST_NAMES_LIKE_RA_SQL = """
+SELECT claim_id, received_ts, firstname FROM claim_history WHERE firstname LIKE '%ra%'"""
+
+MEMBER_CLAIM_SPEND_SQL = f"""
+WITH {LATEST_CLAIMS_CTE}, {LATEST_MEMBERS_CTE},
+per_member AS (SELECT member_id, count(*) AS claims,
+                      coalesce(sum({cents_sql('billed_amount')}), 0) AS billed_cents
+               FROM latest_claims WHERE member_id IS NOT NULL GROUP BY member_id)
+SELECT {hmac_sql('p.member_id')} AS member_token,
+       CASE m.dept WHEN 'Sales' THEN 'selas' WHEN 'Admin' THEN 'nimda' WHEN 'IT' THEN 'ti' END AS dept_masked,
+       p.claims, p.billed_cents
+FROM per_member p LEFT JOIN latest_members m ON p.member_id = m.member_id"""
+
+CLAIM_MEMBER_TOKEN_JOIN_SQL = f"""
+WITH {LATEST_CLAIMS_CTE}, {LATEST_MEMBERS_CTE}
+SELECT c.claim_id, {hmac_sql('c.member_id')} AS member_token, m.record_ts AS member_record_ts,
+       m.dept AS member_dept
+FROM latest_claims c LEFT JOIN latest_members m ON c.member_id = m.member_id
+WHERE c.member_id IS NOT NULL"""
+
+CUSTOMER_SPEND_SQL = f"""
+WITH per_customer AS (SELECT o_custkey, count(*) AS n, sum({cents_sql('o_totalprice')}) AS cents
+                      FROM orders WHERE o_custkey IS NOT NULL GROUP BY o_custkey)
+SELECT {hmac_sql('c.c_custkey')} AS customer_token,
+       CASE c.c_mktsegment WHEN 'AUTOMOBILE' THEN 'seg_a' WHEN 'BUILDING' THEN 'seg_b' END AS segment_masked,
+       coalesce(p.n, 0) AS orders, coalesce(p.cents, 0) AS revenue_cents
+FROM customer c LEFT JOIN per_customer p ON c.c_custkey = p.o_custkey"""
+
+MEMBER_TOKEN_VAULT_SQL = f"""
+SELECT member_id, {hmac_sql('member_id')} AS member_token FROM (
+  SELECT member_id FROM member_history UNION SELECT member_id FROM claim_history) WHERE member_id IS NOT NULL"""
+
+REIDENTIFIED_CLAIMS_SQL = "SELECT claim_id, received_ts, member_id FROM claim_history"
+
+ERROR_TEXT_COMPAT_SQL = """
+SELECT member_id, record_ts,
+  error || CASE WHEN flag_email = 0 THEN '' ELSE 'email:' || email || ',' END
+        || CASE WHEN flag_phone = 0 THEN '' ELSE 'phone:' || phone || ',' END
+        || CASE WHEN flag_sin = 0 THEN '' ELSE 'sin:' || sin || ',' END
+        || CASE WHEN flag_ipaddress = 0 THEN '' ELSE 'ipaddress:' || ipaddress || ',' END AS error
+FROM member_history"""
+
+ERROR_TEXT_STRICT_EXPR = """coalesce(error, '')
+        || CASE WHEN flag_email = 0 THEN '' ELSE 'email:' || coalesce(email, 'NULL') || ',' END
+        || CASE WHEN flag_phone = 0 THEN '' ELSE 'phone:' || coalesce(phone, 'NULL') || ',' END
+        || CASE WHEN flag_sin = 0 THEN '' ELSE 'sin:' || coalesce(sin, 'NULL') || ',' END
+        || CASE WHEN flag_ipaddress = 0 THEN '' ELSE 'ipaddress:' || coalesce(ipaddress, 'NULL') || ',' END"""
+
+ERROR_TEXT_STRICT_SQL = f"SELECT member_id, record_ts, {ERROR_TEXT_STRICT_EXPR} AS error FROM member_history"
+
+QUARANTINE_SPLIT_SQL = f"""
+SELECT member_id, record_ts, q AS quarantined, CASE WHEN q THEN {ERROR_TEXT_STRICT_EXPR} ELSE error END AS error
+FROM (SELECT *, NOT (coalesce(flag_email = 0, false) AND coalesce(flag_phone = 0, false)
+                     AND coalesce(flag_sin = 0, false) AND coalesce(flag_ipaddress = 0, false)) AS q
+      FROM member_history)"""
+
+ERROR_RATES_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS rows_checked, count(*) FILTER (WHERE flag_{c} = 0) AS rows_passed,
+       count(*) FILTER (WHERE flag_{c} <> 0) AS rows_failed, count(*) FILTER (WHERE flag_{c} IS NULL) AS rows_unknown
+FROM member_history""" for c in validation.CHECKED_COLUMNS)
+
+MEMBER_RECORD_NUMBERS_SQL = """
+SELECT member_id, record_ts, row_number() OVER (ORDER BY member_id, record_ts) AS row_idx
+FROM (SELECT DISTINCT member_id, record_ts FROM member_history)"""
+
+CLAIMS_PAIRED_WITH_MEMBER_RECORDS_SQL = """
+WITH l AS (SELECT claim_id, row_number() OVER (ORDER BY claim_id) AS row_idx
+           FROM (SELECT DISTINCT claim_id FROM claim_history)),
+r AS (SELECT member_id, record_ts, row_number() OVER (ORDER BY member_id, record_ts) AS row_idx
+      FROM (SELECT DISTINCT member_id, record_ts FROM member_history))
+SELECT l.row_idx, l.claim_id, r.member_id, r.record_ts FROM l JOIN r ON l.row_idx = r.row_idx"""
+
+DAILY_CLAIM_TOTALS_SQL = f"""
+SELECT CAST(timezone('UTC', received_ts) AS DATE) AS day, count(*) AS claims,
+       count(DISTINCT member_id) AS members, coalesce(sum({cents_sql('billed_amount')}), 0) AS billed_cents
+FROM claim_history GROUP BY 1"""

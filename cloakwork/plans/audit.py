@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cloakwork.operators import audit
 from cloakwork.plans import run_timestamp
+from cloakwork.plans.sql_parts import snapshot_cte
 from cloakwork.sources.tables import read_table
 
 
@@ -76,3 +77,43 @@ def audit_restore(spark: SparkSession, data_dir: str, version: int = 10, run_ts=
     rows = audit.restore_rows(store.changes(), version, run_timestamp(run_ts)).checkpoint(eager=True)
     store.commit(rows)
     return rows
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+CURRENT_AUDIT_CONTENTS_SQL = f"WITH {snapshot_cte('current_contents')} SELECT * FROM current_contents"
+
+AUDIT_CONTENTS_AT_VERSION_20_SQL = f"WITH {snapshot_cte('contents', '20')} SELECT * FROM contents"
+
+AUDIT_CONTENTS_AT_JULY_2024_SQL = """
+WITH commits AS (SELECT log_name, version, min(event_ts) AS commit_ts FROM audit_events GROUP BY ALL),
+chosen AS (SELECT log_name, max(version) AS as_of FROM commits
+           WHERE commit_ts <= TIMESTAMPTZ '2024-07-01 00:00:00+00' GROUP BY log_name)
+SELECT log_name, entry_id, clientname, tablename, crf_columns_list FROM (
+  SELECT a.*, row_number() OVER (PARTITION BY a.log_name, a.entry_id ORDER BY a.version DESC) AS rn
+  FROM audit_events a JOIN chosen c ON a.log_name = c.log_name WHERE a.version <= c.as_of)
+WHERE rn = 1 AND live"""
+
+AUDIT_VERSION_HISTORY_SQL = """
+SELECT log_name, version, max(operation) AS operation, min(event_ts) AS commit_ts,
+       count(*) FILTER (WHERE live) AS rows_added, count(*) FILTER (WHERE NOT live) AS rows_removed
+FROM (SELECT DISTINCT * FROM audit_events) GROUP BY log_name, version"""
+
+AUDIT_PREVIOUS_VERSIONS_SQL = """
+SELECT log_name, max(version) - 1 AS previous_version FROM audit_events GROUP BY log_name"""
+
+AUDIT_LOG_SUMMARY_SQL = f"""
+WITH {snapshot_cte('current_contents')},
+sizes AS (SELECT log_name, count(*) AS n FROM current_contents GROUP BY log_name)
+SELECT d.log_name, coalesce(s.n, 0) AS current_entries, count(*) AS change_rows,
+       min(version) AS min_version, max(version) AS max_version,
+       min(event_ts) AS first_commit_ts, max(event_ts) AS last_commit_ts
+FROM (SELECT DISTINCT * FROM audit_events) d LEFT JOIN sizes s ON d.log_name = s.log_name
+GROUP BY d.log_name, s.n"""
+
+AUDIT_CHANGES_BETWEEN_VERSIONS_10_AND_40_SQL = f"""
+WITH {snapshot_cte('v1', '10')}, {snapshot_cte('v2', '40')}
+SELECT coalesce(v1.log_name, v2.log_name) AS log_name, coalesce(v1.entry_id, v2.entry_id) AS entry_id,
+       CASE WHEN v1.entry_id IS NULL THEN 'added' ELSE 'removed' END AS change
+FROM v1 FULL OUTER JOIN v2 ON v1.log_name = v2.log_name AND v1.entry_id = v2.entry_id
+WHERE v1.entry_id IS NULL OR v2.entry_id IS NULL"""

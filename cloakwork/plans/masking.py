@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cloakwork.functions import masks, text
 from cloakwork.operators import reshape
 from cloakwork.operators.rules import substitute_from_table
+from cloakwork.plans.sql_parts import hmac_sql, shift_sql
 from cloakwork.sources.config import load_dictionary
 from cloakwork.sources.tables import read_table
 
@@ -103,3 +104,41 @@ def mask_documents_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     return docs.select("doc_id", "lang", text.mask_identifiers(F.col("text")).alias("text_masked")).withColumn(
         "identifiers_masked", text.count_tags("text_masked"))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+SUBSTITUTED_DEPARTMENTS_SQL = """
+SELECT claim_id, received_ts,
+       CASE dept WHEN 'Sales' THEN 'selas' WHEN 'Admin' THEN 'nimda' WHEN 'IT' THEN 'ti' END AS dept_masked
+FROM claim_history"""
+
+TABLE_SUBSTITUTED_DEPARTMENTS_SQL = """
+WITH aliases AS (
+  SELECT dept, alias FROM (
+    SELECT dept, alias, row_number() OVER (PARTITION BY dept ORDER BY line_no DESC) AS rn
+    FROM dept_aliases) WHERE rn = 1)
+SELECT m.member_id, m.record_ts, a.alias AS dept_masked
+FROM member_history m LEFT JOIN aliases a ON m.dept = a.dept"""
+
+NULLIFIED_CLAIM_COLUMNS_SQL = """
+SELECT claim_id, received_ts, CAST(NULL AS BIGINT) AS salary, CAST(NULL AS VARCHAR) AS firstname
+FROM claim_history"""
+
+SHIFTED_MEMBER_COLUMNS_SQL = f"""
+SELECT member_id, record_ts, {shift_sql('ipaddress')} AS ipaddress_masked,
+       {shift_sql('firstname')} AS firstname_masked
+FROM member_history"""
+
+BASE64_URLS_SQL = """
+SELECT claim_id, received_ts, to_base64(encode(url)) AS url_masked FROM claim_history"""
+
+DIGESTED_EMAILS_SQL = """
+SELECT member_id, record_ts, md5(email || email) AS email_masked FROM member_history"""
+
+PHONE_TOKENS_MD5_SQL = f"""
+SELECT claim_id, received_ts, {hmac_sql('phone', DEFAULT_KEY, 'md5')} AS phone_token FROM claim_history"""
+
+MEMBER_TOKENS_SHA256_SQL = f"""
+SELECT claim_id, received_ts, {hmac_sql('member_id', DEFAULT_KEY, 'sha256')} AS member_token
+FROM claim_history"""

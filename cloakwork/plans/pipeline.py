@@ -25,6 +25,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cloakwork.functions import masks
 from cloakwork.operators import audit, claims, routing, rules
 from cloakwork.plans import run_timestamp
+from cloakwork.plans.sql_parts import (CATALOG_CTE, LATEST_MEMBERS_CTE, hmac_sql, shift_sql,
+                                       strict_claims_sql)
 from cloakwork.session import new_run_dir, work_root
 from cloakwork.sources import config
 from cloakwork.sources.tables import bounded_rows, read_parquet_or_empty, read_table
@@ -322,3 +324,20 @@ def member_latest_masked(spark: SparkSession, data_dir: str, key: str = DEFAULT_
     table = MaskedMemberTable(spark, table_path or new_run_dir(spark, "member-latest"), key)
     table.merge(read_table(spark, data_dir, "member_history"))
     return table.current()
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+EXPORTED_ROWS_PER_FOLDER_SQL = f"""
+WITH {CATALOG_CTE}
+SELECT (SELECT clientname FROM catalog WHERE tablename = 'clm_History') AS clientname,
+       'clm_History' AS tablename, strftime(service_date, '%Y-%m') AS service_month, count(*) AS rows
+FROM claim_history GROUP BY service_month"""
+
+STRICT_MASKED_CLAIMS_SQL = strict_claims_sql()
+
+LATEST_MASKED_MEMBERS_SQL = f"""
+WITH {LATEST_MEMBERS_CTE}
+SELECT {hmac_sql('member_id')} AS member_token, record_ts, gender, dept, salary,
+       md5(email || email) AS email, {hmac_sql('phone')} AS phone, {shift_sql('ipaddress')} AS ipaddress
+FROM latest_members"""

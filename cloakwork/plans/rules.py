@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cloakwork.operators import routing, rules, tokens
 from cloakwork.plans import run_timestamp
+from cloakwork.plans.sql_parts import CATALOG_CTE, RULES_CTE, strict_claims_sql
 from cloakwork.sources import config
 from cloakwork.sources.tables import bounded_rows, read_table
 
@@ -124,3 +125,58 @@ def leak_scan(spark: SparkSession, data_dir: str, key: str = rules.DEFAULT_KEY)
     masked = rules.apply_rules_strict(clear, lines, key)
     columns = rules.masked_columns_strict(clear.columns, lines)
     return tokens.leak_scan(masked, clear, columns)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+TABLE_CATALOG_SQL = f"WITH {CATALOG_CTE} SELECT * FROM catalog"
+
+RULE_SETS_SQL = f"WITH {RULES_CTE} SELECT * FROM rule_sets"
+
+CLIENT_VALUES_SQL = "SELECT clientname AS value FROM table_catalog"
+
+CATALOG_CONFLICTS_SQL = """
+SELECT trim(tablename) AS tablename, count(*) AS n_lines,
+       count(DISTINCT trim(clientname)) + max(CASE WHEN clientname IS NULL THEN 1 ELSE 0 END) AS n_clients,
+       (list(clientname ORDER BY line_no DESC))[1] AS winning_client
+FROM table_catalog GROUP BY trim(tablename) HAVING count(*) >= 2"""
+
+RULE_MATRIX_SQL = """
+WITH r AS (SELECT lower(trim(field_name)) AS field, family, trim(rule_token) AS token, line_no FROM field_rules)
+SELECT field,
+  (list(token ORDER BY line_no DESC) FILTER (WHERE family = 'mbr'))[1] AS mbr,
+  (list(token ORDER BY line_no DESC) FILTER (WHERE family = 'clm'))[1] AS clm,
+  (list(token ORDER BY line_no DESC) FILTER (WHERE family = 'prv'))[1] AS prv
+FROM r GROUP BY field"""
+
+SUBSTRING_ROUTES_SQL = f"""
+WITH {CATALOG_CTE}
+SELECT c.tablename, f.family, c.clientname, f.run_order
+FROM catalog c JOIN family_markers f ON contains(c.tablename, f.pattern)"""
+
+EXACT_ROUTES_SQL = f"""
+WITH {CATALOG_CTE}, {RULES_CTE}
+SELECT c.tablename, c.clientname, f.family, r.field_name, r.rule_token
+FROM catalog c JOIN family_markers f ON c.tablename = f.exact_table
+JOIN rule_sets r ON r.family = f.family
+WHERE f.allowed_tokens IS NULL OR list_contains(f.allowed_tokens, r.rule_token)"""
+
+AUDITED_TABLE_CLIENTS_SQL = f"""
+WITH {CATALOG_CTE}
+SELECT t.tablename, c.clientname AS catalog_client, c.tablename IS NOT NULL AS in_catalog
+FROM (SELECT DISTINCT tablename FROM audit_events) t LEFT JOIN catalog c ON t.tablename = c.tablename"""
+
+CATALOG_COVERAGE_SQL = f"""
+WITH {CATALOG_CTE}, {RULES_CTE},
+routed AS (SELECT c.tablename, f.family, f.run_order FROM catalog c
+           JOIN family_markers f ON contains(c.tablename, f.pattern)),
+fams AS (SELECT tablename, list(family ORDER BY run_order) AS families FROM routed GROUP BY tablename),
+placed AS (SELECT routed.tablename, r.field_name, min(routed.run_order * 1000000 + r.first_line) AS pos
+           FROM routed JOIN rule_sets r ON r.family = routed.family GROUP BY routed.tablename, r.field_name),
+cols AS (SELECT tablename, list(field_name ORDER BY pos) AS crf_columns_list FROM placed GROUP BY tablename)
+SELECT c.tablename, c.clientname,
+       coalesce(f.families, CAST([] AS VARCHAR[])) AS families,
+       coalesce(l.crf_columns_list, CAST([] AS VARCHAR[])) AS crf_columns_list
+FROM catalog c LEFT JOIN fams f ON c.tablename = f.tablename LEFT JOIN cols l ON c.tablename = l.tablename"""
+
+STRICT_MASKED_CLAIMS_SQL = strict_claims_sql()

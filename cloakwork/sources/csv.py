@@ -55,4 +55,5 @@ def write_csv(df: DataFrame, path: str, header_pad: str = "") -> None:
     """Write header CSV that :func:`read_csv` reads back; NULL and empty text become empty fields."""
     renamed = df.toDF(*[f"{header_pad}{c}{header_pad}" for c in df.columns])
     (renamed.write.option("header", True).option("escape", '"').option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", TIMESTAMP_FORMAT).mode("errorifexists").csv(path))
