@@ -233,7 +233,9 @@ def masked_export_by_client(spark: SparkSession, data_dir: str, key: str = DEFAU
      .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy("clientname", "tablename", "service_month").parquet(path))
     written = spark.read.schema(out.schema).parquet(path)
-    return written.groupBy("clientname", "tablename", "service_month").agg(F.count(F.lit(1)).alias("rows"))
+    # The report is fixed now: a later rewrite of the same folders must not change it.
+    return written.groupBy("clientname", "tablename", "service_month").agg(
+        F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
 
 
 # --------------------------------------------------------------------------- incremental intake
