@@ -109,6 +109,22 @@ def digest_hex(c: Column | str) -> Column:
     return F.md5(F.concat(value, value))
 
 
+def _literal_piece(b: int, quote: str) -> str:
+    """How one byte prints inside a bytes literal delimited by ``quote``."""
+    if b == 92 or chr(b) == quote:
+        return "\\" + chr(b)
+    named = {9: "\\t", 10: "\\n", 13: "\\r"}
+    if b in named:
+        return named[b]
+    if 32 <= b <= 126:
+        return chr(b)
+    return f"\\x{b:02x}"
+
+
+def _literal_table(quote: str) -> Column:
+    return F.array(*[F.lit(_literal_piece(b, quote)) for b in range(256)])
+
+
 def digest_literal(c: Column | str) -> Column:
     """The 16 digest bytes of :func:`digest_hex` rendered as a Python bytes literal.
 
@@ -117,29 +133,21 @@ def digest_literal(c: Column | str) -> Column:
     themselves; other bytes as ``\\xNN`` in lower-case hex.
     """
     hexed = digest_hex(c)
-    # Byte values from the hex text: positions 1, 3, ..., 31.
-    octets = F.transform(
-        F.sequence(F.lit(1), F.lit(31), F.lit(2)),
-        lambda pos: F.conv(F.substr(hexed, pos, F.lit(2)), 16, 10).cast("int"),
-    )
-    double_quoted = F.array_contains(octets, 39) & ~F.array_contains(octets, 34)
-    quote = F.when(double_quoted, F.lit('"')).otherwise(F.lit("'"))
-    quote_code = F.when(double_quoted, F.lit(34)).otherwise(F.lit(39))
-
-    def render(b: Column) -> Column:
-        return (
-            F.when(b == 92, F.lit("\\\\"))
-            .when(b == quote_code, F.concat(F.lit("\\"), quote))
-            .when(b == 9, F.lit("\\t"))
-            .when(b == 10, F.lit("\\n"))
-            .when(b == 13, F.lit("\\r"))
-            .when((b >= 32) & (b <= 126), F.chr(b))
-            .otherwise(F.concat(F.lit("\\x"), F.lpad(F.lower(F.hex(b)), 2, "0")))
-        )
-
-    body = F.array_join(F.transform(octets, render), "")
-    return F.when(hexed.isNull(), F.lit(None).cast(StringType())).otherwise(
-        F.concat(F.lit("b"), quote, body, quote)
+
+    def body(table: Column) -> Column:
+        # One table lookup per byte; every step is code-generated (no lambdas).
+        pieces = [F.element_at(table, F.conv(F.substr(hexed, F.lit(pos), F.lit(2)), 16, 10).cast("int") + 1)
+                  for pos in range(1, 33, 2)]
+        return F.concat(*pieces)
+
+    single = body(_literal_table("'"))
+    # In the single-quoted rendering a bare quote character only comes from byte 39
+    # (as \') and a double quote only from byte 34, so the rendering tells which occur.
+    double_quoted = single.contains("'") & ~single.contains('"')
+    return (
+        F.when(hexed.isNull(), F.lit(None).cast(StringType()))
+        .when(double_quoted, F.concat(F.lit('b"'), body(_literal_table('"')), F.lit('"')))
+        .otherwise(F.concat(F.lit("b'"), single, F.lit("'")))
     )
 
 
