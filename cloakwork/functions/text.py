@@ -21,7 +21,7 @@ SECRET_PATTERNS = [
     ("SECRET", r"(?i)\bbearer\s+[A-Za-z0-9._~+/-]{16,}=*"),
 ]
 IDENTIFIER_PATTERNS = [
-    ("EMAIL", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
+    ("EMAIL", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
     ("IP", r"\b(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\b"),
     ("IP", r"(?i)\b(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}\b|(?i)\b(?:[0-9a-f]{1,4}:){1,6}:(?:[0-9a-f]{1,4}(?::[0-9a-f]{1,4})*)?\b"),
     ("CARD", r"\b(?:\d[ -]?){12,18}\d\b"),
@@ -30,13 +30,18 @@ IDENTIFIER_PATTERNS = [
 ]
 TAG_PATTERN = r"\[(?:SECRET|EMAIL|IP|CARD|SIN|PHONE)\]"
 
+#: A character every match of the tag's patterns must contain; texts without it skip the pass.
+REQUIRED_CHARACTER = {"EMAIL": "@"}
+
 
 def mask_identifiers(c: Column | str, secrets: bool = True) -> Column:
     """Replace e-mail and IP addresses, card, insurance and phone numbers (and secrets) by tags."""
     text = F.col(c) if isinstance(c, str) else c
     patterns = (SECRET_PATTERNS if secrets else []) + IDENTIFIER_PATTERNS
     for tag, pattern in patterns:
-        text = F.regexp_replace(text, pattern, f"[{tag}]")
+        replaced = F.regexp_replace(text, pattern, f"[{tag}]")
+        needed = REQUIRED_CHARACTER.get(tag)
+        text = replaced if needed is None else F.when(text.contains(needed), replaced).otherwise(text)
     return text
 
 
