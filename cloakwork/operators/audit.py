@@ -247,6 +247,24 @@ class AuditStore:
                 .where(F.col("generation") == live_gen)
                 .select(*CHANGE_COLUMNS))
 
+    def register_view(self, name: str) -> None:
+        """Expose the current change rows to SQL as the temporary view ``name``."""
+        self.changes().createOrReplaceTempView(name)
+
+    def detail(self) -> DataFrame:
+        """Per log: change rows, version range, and the data files and bytes behind them."""
+        schema = StructType(CHANGE_SCHEMA.fields + [StructField("generation", LongType())])
+        rows = self._read("changes", schema).select(
+            "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_bytes"))
+        live = rows.join(self._generations(), "log_name", "left").where(
+            F.col("generation") == F.coalesce(F.col("current_generation"), F.lit(0)))
+        files = live.select("log_name", "_file", "_bytes").distinct().groupBy("log_name").agg(
+            F.count(F.lit(1)).alias("files"), F.sum("_bytes").alias("bytes"))
+        stats = live.groupBy("log_name").agg(
+            F.count(F.lit(1)).alias("change_rows"), F.min("version").alias("min_version"),
+            F.max("version").alias("max_version"))
+        return stats.join(files, "log_name", "left")
+
     def current_generation(self, log_name: str) -> int:
         row = self._generations().where(F.col("log_name") == log_name).first()
         return int(row.current_generation) if row else 0

@@ -116,6 +116,15 @@ def test_store_append_numbers_versions_and_reset_starts_over(spark, changes):
     assert store.changes().where(F.col("log_name") == "L").count() == 2
 
 
+def test_store_view_and_detail(spark, changes):
+    store = audit.AuditStore.create(spark, changes)
+    store.register_view("logevents_view")
+    assert spark.sql("SELECT count(*) AS n FROM logevents_view WHERE log_name = 'L'").first().n == 11
+    detail = {r.log_name: (r.change_rows, r.min_version, r.max_version, r.files > 0, r.bytes > 0)
+              for r in store.detail().collect()}
+    assert detail == {"L": (11, 0, 5, True, True), "l": (1, 0, 0, True, True)}
+
+
 def test_store_append_missing_is_idempotent(spark):
     store = audit.AuditStore.create(spark)
     records = spark.createDataFrame([("id-1", "c", "t", ["a"]), ("id-2", "c", "u", [])],
