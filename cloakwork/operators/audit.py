@@ -81,9 +81,11 @@ def snapshot_at_time(changes: DataFrame, instant) -> DataFrame:
 
 def history(changes: DataFrame) -> DataFrame:
     """Every version of every log: operation, commit time, entries added and removed."""
-    distinct_rows = changes.dropDuplicates(["log_name", "version", "entry_id"])
-    return distinct_rows.groupBy("log_name", "version").agg(
-        F.max("operation").alias("operation"),
+    # Copies are identical, so a distinct over the few columns needed removes them;
+    # every row of a version shares its operation, so it can be a grouping key.
+    # Both steps are hash aggregates combined map-side.
+    distinct_rows = changes.select("log_name", "version", "entry_id", "operation", "live", "event_ts").distinct()
+    return distinct_rows.groupBy("log_name", "version", "operation").agg(
         F.min("event_ts").alias("commit_ts"),
         F.count_if(F.col("live")).alias("rows_added"),
         F.count_if(~F.col("live")).alias("rows_removed"),
@@ -102,7 +104,7 @@ def previous_version(changes: DataFrame) -> DataFrame:
 
 def summary(changes: DataFrame) -> DataFrame:
     """One row per log: current size, distinct change rows, version and commit-time range."""
-    distinct_rows = changes.dropDuplicates(["log_name", "entry_id", "version"])
+    distinct_rows = changes.select("log_name", "entry_id", "version", "event_ts").distinct()
     ranges = distinct_rows.groupBy("log_name").agg(
         F.count(F.lit(1)).alias("change_rows"),
         F.min("version").alias("min_version"),

@@ -93,8 +93,8 @@ def masked_member_claim_spend(spark: SparkSession, data_dir: str, key: str = DEF
 
 def masked_claim_member_join(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY) -> DataFrame:
     """Masked current claims joined to masked latest member records through the token."""
-    members = _members(spark, data_dir).dropDuplicates(["member_id", "record_ts"])
-    return ops.masked_claim_member_join(_claims(spark, data_dir), members, key)
+    # Copies of a member record are identical, so the latest-record window collapses them.
+    return ops.masked_claim_member_join(_claims(spark, data_dir), _members(spark, data_dir), key)
 
 
 def masked_customer_spend(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY) -> DataFrame:
