@@ -110,3 +110,22 @@ def test_heavy_members_match_exact_shares(spark, sf001):
                              f"GROUP BY member_id HAVING count(*) > {0.01 * n}").fetchall())
     got = {r.member_id: r.count_est for r in analytics.approx_heavy_members(spark, sf001).collect()}
     assert got == {k: float(v) for k, v in exact.items()}
+
+
+def test_identity_groups_on_real_members_match_union_find(spark, sf001):
+    members = analytics._members(spark, sf001).select("member_id", "email", "sin")
+    expected = _union_find([tuple(r) for r in members.collect()])
+    got = {r.member_id: (r.group_id, r.group_size)
+           for r in analytics.member_identity_groups(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_pii_detection_suggests_rules_learned_from_existing_ones(spark, sf001):
+    rows = {(r.table_name, r.column_name): r for r in analytics.pii_column_detection(spark, sf001).collect()}
+    email = rows[("member_history", "email")]
+    assert email.kind == "email" and email.current_rule is not None
+    notes = rows[("claim_history", "notes")]
+    assert notes.kind == "none" and notes.suggested_rule is None
+    for row in rows.values():
+        if row.current_rule is not None:
+            assert row.suggested_rule is None
