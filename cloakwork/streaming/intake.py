@@ -78,21 +78,21 @@ def latest_claims_stream(stream: DataFrame, table_path: str, checkpoint_path: st
     """Upsert each micro-batch into a table of the current version of every claim.
 
     A row replaces the stored one only when its ``received_ts`` is greater, so a
-    correction arriving before the version it supersedes still wins.
+    correction arriving before the version it supersedes still wins.  The current
+    version of every claim lives in the stream's state store (one row per claim),
+    and in update mode each micro-batch emits only the claims whose current
+    version changed; those rows are appended to the table, and readers take the
+    latest row per claim.  A micro-batch never reads the stored table.
     """
-    spark = stream.sparkSession
-    schema = stream.schema
+    columns = stream.columns
+    current = stream.groupBy("claim_id").agg(
+        F.max_by(F.struct(*columns), "received_ts").alias("_row"))
 
     def merge(batch: DataFrame, _epoch: int) -> None:
-        incoming = claims.latest_claims(batch)
-        stored = read_parquet_or_empty(spark, table_path, schema).groupBy("claim_id").agg(
-            F.max("received_ts").alias("_stored_ts"))
-        newer = incoming.join(stored, "claim_id", "left").where(
-            F.col("_stored_ts").isNull() | (F.col("received_ts") > F.col("_stored_ts"))).drop("_stored_ts")
-        newer.write.mode("append").parquet(table_path)
-
-    return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
-            .trigger(availableNow=True).start())
+        batch.select("_row.*").write.mode("append").parquet(table_path)
+
+    return (current.writeStream.outputMode("update").foreachBatch(merge)
+            .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
 
 
 def read_latest_claims(spark: SparkSession, table_path: str, schema: StructType) -> DataFrame:
