@@ -16,6 +16,7 @@ run writes happens on the driver; the masking itself is one projection per table
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -145,7 +146,7 @@ def _entry_id_column(run_id: str):
 _COMMIT_SCHEMA = StructType([StructField("tablename", StringType()), StructField("path", StringType())])
 
 
-def resume_catalog_run(spark: SparkSession, data_dir: str, run_id: str = "catalog-run-0001", run_ts=None,
+def resume_catalog_run(spark: SparkSession, data_dir: str, run_id: str | None = None, run_ts=None,
                        output_path: str | None = None, max_steps: int | None = None) -> DataFrame:
     """A catalog run that can stop anywhere and be rerun under the same ``run_id``.
 
@@ -153,8 +154,10 @@ def resume_catalog_run(spark: SparkSession, data_dir: str, run_id: str = "catalo
     record it in ``<run>/commits``), then append the audit rows not yet logged.
     A rerun skips committed tables and logged entries, so the end state equals one
     uninterrupted run.  ``max_steps`` stops after that many steps.  Returns the
-    run's logged audit rows with their entry ids.
+    run's logged audit rows with their entry ids.  Without a ``run_id`` the run is
+    named after ``data_dir``, so reruns over the same folder resume the same run.
     """
+    run_id = run_id or "catalog-run-" + hashlib.sha256(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
     root = output_path or f"{work_root(spark)}/cloakwork/catalog-runs/{run_id}"
     store = audit.AuditStore(spark, f"{root}/audit")
     logged = store.changes().where(F.col("log_name") == AUDIT_LOG).select(
