@@ -258,17 +258,20 @@ def mask_claims_incremental(spark: SparkSession, data_dir: str, key: str = DEFAU
     schema = rules.apply_rules_strict(data, lines, key).schema
     masked_table = read_parquet_or_empty(spark, path, schema)
     high_water = masked_table.agg(F.max("batch_id")).first()[0]
-    pending = data.select("batch_id").distinct()
-    if high_water is not None:
-        pending = pending.where(F.col("batch_id") > F.lit(high_water))
-    batches = sorted(r.batch_id for r in pending.collect())
     commits = 0
-    for start in range(0, len(batches), batches_per_commit):
-        if max_commits is not None and commits >= max_commits:
+    while max_commits is None or commits < max_commits:
+        pending = data.select("batch_id").distinct()
+        if high_water is not None:
+            pending = pending.where(F.col("batch_id") > F.lit(high_water))
+        # The commit's last batch: only this one number reaches the driver.
+        cut = pending.orderBy("batch_id").limit(batches_per_commit).agg(F.max("batch_id")).first()[0]
+        if cut is None:
             break
-        group = batches[start:start + batches_per_commit]
-        chunk = data.where(F.col("batch_id").between(group[0], group[-1]))
+        chunk = data.where(F.col("batch_id") <= F.lit(cut))
+        if high_water is not None:
+            chunk = chunk.where(F.col("batch_id") > F.lit(high_water))
         rules.apply_rules_strict(chunk, lines, key).write.mode("append").parquet(path)
+        high_water = cut
         commits += 1
     return read_parquet_or_empty(spark, path, schema)
 
