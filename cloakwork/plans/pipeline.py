@@ -244,7 +244,7 @@ def masked_export_by_client(spark: SparkSession, data_dir: str, key: str = DEFAU
 # --------------------------------------------------------------------------- incremental intake
 
 def mask_claims_incremental(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY,
-                            output_path: str | None = None, batches_per_commit: int = 64,
+                            output_path: str | None = None, batches_per_commit: int = 128,
                             max_commits: int | None = None) -> DataFrame:
     """Mask claims intake batch by batch into a masked table, resuming after the last committed batch.
 

@@ -11,6 +11,7 @@ import pytest
 
 from cloakwork.operators import claims, identity
 from cloakwork.plans import analytics
+from cloakwork.sources.tables import read_table
 
 
 def _union_find(members):
@@ -73,7 +74,7 @@ def test_cents_round_half_away_from_zero(spark):
 
 @pytest.fixture(scope="module")
 def real_claims(spark, sf001):
-    return analytics._claims(spark, sf001)
+    return read_table(spark, sf001, "claim_history")
 
 
 def test_approx_members_by_dept_within_five_percent(spark, sf001):
@@ -113,7 +114,7 @@ def test_heavy_members_match_exact_shares(spark, sf001):
 
 
 def test_identity_groups_on_real_members_match_union_find(spark, sf001):
-    members = analytics._members(spark, sf001).select("member_id", "email", "sin")
+    members = read_table(spark, sf001, "member_history").select("member_id", "email", "sin")
     expected = _union_find([tuple(r) for r in members.collect()])
     got = {r.member_id: (r.group_id, r.group_size)
            for r in analytics.member_identity_groups(spark, sf001).collect()}
