@@ -26,6 +26,9 @@ KIND_PATTERNS = [
     ("person_name", r"^\s*\p{L}[\p{L}'\- ]{0,40}\s*$"),
 ]
 MIN_SHARE = 0.5
+#: A name-like column with at most this many distinct values (or this share of its rows) is a category.
+CATEGORY_MAX_DISTINCT = 100
+CATEGORY_MAX_SHARE = 0.01
 
 
 def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
@@ -35,34 +38,41 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
     for c in columns:
         value = F.col(f"`{c}`")
         aggs.append(F.count(value).alias(f"{c}__n"))
+        aggs.append(F.approx_count_distinct(value).alias(f"{c}__distinct"))
         for kind, pattern in KIND_PATTERNS:
             aggs.append(F.count_if(value.rlike(pattern)).alias(f"{c}__{kind}"))
     totals = df.agg(*aggs)
     cells = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("kind"),
-                 (F.col(f"`{c}__{kind}`") / F.greatest(F.col(f"`{c}__n`"), F.lit(1))).alias("share"))
+                 (F.col(f"`{c}__{kind}`") / F.greatest(F.col(f"`{c}__n`"), F.lit(1))).alias("share"),
+                 F.col(f"`{c}__distinct`").alias("distinct"), F.col(f"`{c}__n`").alias("n"))
         for c in columns for kind, _ in KIND_PATTERNS
     ])
     long = totals.select(F.explode(cells).alias("cell")).select("cell.*")
     best = Window.partitionBy("column_name").orderBy(F.col("share").desc(), F.col("kind"))
     ranked = long.withColumn("_rn", F.row_number().over(best)).where(F.col("_rn") == 1)
+    # Free text with few distinct values (codes, genders, departments) is a category, not a name.
+    few_values = F.col("distinct") <= F.greatest(F.lit(CATEGORY_MAX_DISTINCT), F.col("n") * CATEGORY_MAX_SHARE)
+    kind = (F.when(F.col("share") < MIN_SHARE, F.lit("none"))
+            .when((F.col("kind") == "person_name") & few_values, F.lit("category"))
+            .otherwise(F.col("kind")))
     return ranked.select(
-        F.lit(table_name).alias("table_name"), "column_name",
-        F.when(F.col("share") >= MIN_SHARE, F.col("kind")).otherwise(F.lit("none")).alias("kind"),
+        F.lit(table_name).alias("table_name"), "column_name", kind.alias("kind"),
         F.col("share").cast("double").alias("share"),
     )
 
 
-def suggest_rules(profiles: DataFrame, table_rules: DataFrame) -> DataFrame:
+def suggest_rules(profiles: DataFrame, table_rules: DataFrame, known_tokens: tuple[str, ...]) -> DataFrame:
     """Join profiles with existing rules and suggest the usual rule of each kind.
 
     ``table_rules``: ``table_name, column_key`` (lower case) and ``rule_token``.
+    Only rules with a token in ``known_tokens`` teach a suggestion.
     Output: ``table_name, column_name, kind, share, current_rule, suggested_rule``.
     """
     keyed = profiles.withColumn("column_key", F.lower("column_name"))
     ruled = keyed.join(table_rules, ["table_name", "column_key"], "left")
     votes = (
-        ruled.where(F.col("rule_token").isNotNull() & (F.col("kind") != "none"))
+        ruled.where(F.col("rule_token").isin(*known_tokens) & (F.col("kind") != "none"))
         .groupBy("kind", "rule_token").agg(F.count(F.lit(1)).alias("_votes"))
     )
     pick = Window.partitionBy("kind").orderBy(F.col("_votes").desc(), F.col("rule_token"))

@@ -205,7 +205,7 @@ def pii_column_detection(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("table_name", "column_key")
         .agg(F.max(F.struct("first_line", "rule_token")).getField("rule_token").alias("rule_token"))
     )
-    return profiling.suggest_rules(profiles, table_rules)
+    return profiling.suggest_rules(profiles, table_rules, rules.KNOWN_TOKENS)
 
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
