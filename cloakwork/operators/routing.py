@@ -14,18 +14,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloakwork.sources.tables import sized_broadcast
+from cloakwork.sources.tables import bounded_rows, sized_broadcast
 
 
 def route_substring(entries: DataFrame, families: DataFrame) -> DataFrame:
     """``tablename, family, clientname, run_order`` for every entry whose name contains the marker.
 
-    ``entries`` is a loaded catalog (one row per table name).  The family table is
-    a proven-small broadcast, so each catalog row is tested against each marker once.
+    ``entries`` is a loaded catalog (one row per table name).  The markers are
+    configuration (size-checked), so they become one projection: each catalog row
+    is tested against each marker and the matches are exploded.  No join is needed.
     """
-    fam = sized_broadcast(families.select("family", "pattern", "run_order"))
-    routed = entries.join(fam, F.col("tablename").contains(F.col("pattern")), "inner")
-    return routed.select("tablename", "family", "clientname", "run_order")
+    markers = bounded_rows(families.select("family", "pattern", "run_order"))
+    matches = F.array(*[
+        F.when(F.col("tablename").contains(F.lit(m.pattern)),
+               F.struct(F.lit(m.family).alias("family"), F.lit(m.run_order).cast("int").alias("run_order")))
+        for m in markers if m.pattern is not None
+    ]) if markers else F.array().cast("array<struct<family:string,run_order:int>>")
+    routed = entries.select("tablename", "clientname", F.explode(F.array_compact(matches)).alias("m"))
+    return routed.select("tablename", F.col("m.family").alias("family"), "clientname",
+                         F.col("m.run_order").alias("run_order"))
 
 
 def route_exact(entries: DataFrame, families: DataFrame, rule_sets: DataFrame) -> DataFrame:
