@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cloakwork.plans import analytics, audit, masking, pipeline, rules
-from conftest import assert_matches_sql, plan_text
+from tests.helpers import assert_matches_sql, plan_text
 
 CASES = [
     (masking.mask_substitute, masking.SUBSTITUTED_DEPARTMENTS_SQL),

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cloakwork.functions import masks
-from conftest import plan_text
+from tests.helpers import plan_text
 
 
 def _one(spark, value, expr):

@@ -11,7 +11,7 @@ from cloakwork.operators import audit
 from cloakwork.plans import pipeline, rules
 from cloakwork.session import new_run_dir
 from cloakwork.sources.tables import read_table
-from conftest import normalised_rows
+from tests.helpers import normalised_rows
 
 RUN_TS = dt.datetime(2024, 5, 1, 12, 0, tzinfo=dt.timezone.utc)
 

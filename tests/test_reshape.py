@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cloakwork.operators import reshape
-from conftest import plan_text
+from tests.helpers import plan_text
 
 
 @pytest.fixture()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cloakwork.functions import masks
 from cloakwork.operators import routing, rules
 from cloakwork.sources import config
-from conftest import plan_text
+from tests.helpers import plan_text
 
 PERSON_SCHEMA = ("firstname string, lastname string, gender string, dept string, salary bigint, "
                  "Ipaddress string, Url string")

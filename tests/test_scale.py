@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from cloakwork.operators import claims, reshape
-from conftest import plan_text
+from tests.helpers import plan_text
 
 T = dt.datetime(2024, 1, 1)
 

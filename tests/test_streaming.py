@@ -8,7 +8,7 @@ from cloakwork.operators import claims, rules, validation
 from cloakwork.session import new_run_dir
 from cloakwork.sources.tables import read_table
 from cloakwork.streaming import intake
-from conftest import normalised_rows
+from tests.helpers import normalised_rows
 
 
 def _land_and_run(spark, table, start, drops=3):
