@@ -21,6 +21,9 @@ from pyspark.sql import SparkSession
 
 WORK_DIR_KEY = "cloakwork.work.dir"
 
+#: Hides HMAC pads (64-byte binary literals) wherever Spark prints plans.
+KEY_REDACTION_REGEX = r"(?i)(0x|X')[0-9A-F]{128}"
+
 
 def local_session(
     master: str = "local[8]",
@@ -43,6 +46,7 @@ def local_session(
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.redaction.string.regex", KEY_REDACTION_REGEX)
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

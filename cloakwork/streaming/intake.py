@@ -54,9 +54,20 @@ def mask_stream(stream: DataFrame, lines: list[rules.RuleLine], sink_path: str,
             .trigger(availableNow=True).start())
 
 
-def dedupe_stream(stream: DataFrame, keys: list[str], sink_path: str, checkpoint_path: str) -> StreamingQuery:
-    """Emit each distinct row once, however late its copies arrive (keys kept in the state store)."""
-    return (stream.dropDuplicates(keys).writeStream.format("parquet").option("path", sink_path)
+def dedupe_stream(stream: DataFrame, keys: list[str], sink_path: str, checkpoint_path: str,
+                  event_time: str | None = None, max_lateness: str | None = None) -> StreamingQuery:
+    """Emit each distinct row once.
+
+    By default every key stays in the state store, so copies are dropped however
+    late they come.  When copies are known to arrive within ``max_lateness`` of
+    ``event_time`` (e.g. ``"7 days"``), keys expire behind a watermark and the
+    state stays bounded.
+    """
+    if max_lateness:
+        distinct = stream.withWatermark(event_time, max_lateness).dropDuplicatesWithinWatermark(keys)
+    else:
+        distinct = stream.dropDuplicates(keys)
+    return (distinct.writeStream.format("parquet").option("path", sink_path)
             .option("checkpointLocation", checkpoint_path).outputMode("append")
             .trigger(availableNow=True).start())
 

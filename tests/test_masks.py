@@ -125,6 +125,13 @@ def test_nullify_keeps_the_type(spark):
     assert tuple(out.first()) == (None, None)
 
 
+def test_hmac_pads_are_redacted_from_plans(spark):
+    inner, outer = masks.hmac_pads("abc", "sha256")
+    df = spark.createDataFrame([("a",)], "v string").select(masks.hmac_sha256("v", "abc").alias("t"))
+    plan = plan_text(df).upper()
+    assert inner.hex().upper() not in plan and outer.hex().upper() not in plan
+
+
 def test_masks_need_no_python_worker_and_no_shuffle(spark):
     df = spark.createDataFrame([("a", 1)], "v string, n bigint")
     masked = df.select(masks.shift("v"), masks.base64_text("v"), masks.digest_literal("v"),

@@ -38,6 +38,15 @@ def test_dedupe_stream_emits_distinct_rows(spark, sf0001):
         normalised_rows(table.distinct().collect())
 
 
+def test_dedupe_stream_with_bounded_lateness(spark, sf0001):
+    table = read_table(spark, sf0001, "claim_history")
+    sink, ckpt = new_run_dir(spark, "sink"), new_run_dir(spark, "ckpt")
+    _land_and_run(spark, table, lambda s: intake.dedupe_stream(
+        s, ["claim_id", "received_ts"], sink, ckpt, event_time="received_ts", max_lateness="1000 days"))
+    assert normalised_rows(spark.read.schema(table.schema).parquet(sink).collect()) == \
+        normalised_rows(table.distinct().collect())
+
+
 def test_latest_claims_stream_matches_batch(spark, sf0001):
     table = read_table(spark, sf0001, "claim_history")
     store, ckpt = new_run_dir(spark, "latest"), new_run_dir(spark, "ckpt")
