@@ -56,6 +56,35 @@ def local_session(
     return spark
 
 
+def cluster_settings(shuffle_partitions: int = 4000, partition_bytes: str = "256m") -> dict[str, str]:
+    """Session settings these jobs are designed around on a large cluster.
+
+    * AQE re-plans at stage boundaries: it coalesces the (deliberately many)
+      initial shuffle partitions to ``partition_bytes`` each, turns joins with a
+      small measured side into broadcasts, and splits skewed join partitions
+      (one key holding a large share of the rows).
+    * Scans are split into ``partition_bytes`` input partitions.
+    * Streaming state (de-duplication keys, per-claim current versions, daily
+      totals) lives in RocksDB, off the JVM heap.
+    * HMAC pads are redacted wherever plans are printed.
+
+    Pass the result to ``SparkSession.builder.config(map=...)``; set
+    ``spark.checkpoint.dir`` to a shared folder as well.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": partition_bytes,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": partition_bytes,
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.redaction.string.regex": KEY_REDACTION_REGEX,
+    }
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating a local one only if unset.
 
