@@ -62,14 +62,14 @@ def _shift_code_point(p: int, upper: bool) -> int:
     return base + (p + SHIFT_BY - base) % 26
 
 
-def _ascii_shift_tables() -> tuple[str, str]:
+def ascii_shift_tables() -> tuple[str, str]:
     """translate() tables for the 128 ASCII characters, built from the shift rule."""
     source = "".join(chr(p) for p in range(128))
     target = "".join(chr(_shift_code_point(p, 65 <= p <= 90)) for p in range(128))
     return source, target
 
 
-_ASCII_FROM, _ASCII_TO = _ascii_shift_tables()
+_ASCII_FROM, _ASCII_TO = ascii_shift_tables()
 
 
 def shift(c: Column | str) -> Column:
@@ -109,7 +109,7 @@ def digest_hex(c: Column | str) -> Column:
     return F.md5(F.concat(value, value))
 
 
-def _literal_piece(b: int, quote: str) -> str:
+def literal_piece(b: int, quote: str) -> str:
     """How one byte prints inside a bytes literal delimited by ``quote``."""
     if b == 92 or chr(b) == quote:
         return "\\" + chr(b)
@@ -122,7 +122,7 @@ def _literal_piece(b: int, quote: str) -> str:
 
 
 def _literal_table(quote: str) -> Column:
-    return F.array(*[F.lit(_literal_piece(b, quote)) for b in range(256)])
+    return F.array(*[F.lit(literal_piece(b, quote)) for b in range(256)])
 
 
 def digest_literal(c: Column | str) -> Column:
