@@ -67,8 +67,10 @@ def k_anonymity_report(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
 
 def local_time(spark: SparkSession, data_dir: str, zone: str = "US/Central") -> DataFrame:
     """Claim arrival instants as wall-clock text in ``zone``, to the second."""
-    session_zone = spark.conf.get("spark.sql.session.timeZone")
-    wall = F.convert_timezone(F.lit(session_zone), F.lit(zone), F.col("received_ts").cast("timestamp_ntz"))
+    # UTC wall clock built from epoch seconds (fractions dropped), so the session zone never
+    # enters; then the UTC wall clock is converted to the target zone's wall clock.
+    utc_wall = F.expr("timestampadd(SECOND, unix_seconds(received_ts), TIMESTAMP_NTZ'1970-01-01 00:00:00')")
+    wall = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
     return _claims(spark, data_dir).select(
         "claim_id", "received_ts", F.date_format(wall, "yyyy-MM-dd HH:mm:ss").alias("received_local"))
 

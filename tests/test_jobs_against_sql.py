@@ -62,6 +62,21 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sql, sf001)
 
 
+@pytest.mark.parametrize("job, sql", [
+    (analytics.local_time, analytics.CENTRAL_TIME_ARRIVALS_SQL),
+    (analytics.late_claims_report, analytics.LATE_CLAIMS_BY_SERVICE_MONTH_SQL),
+    (analytics.daily_claim_totals, analytics.DAILY_CLAIM_TOTALS_SQL),
+    (audit.audit_as_of_time, audit.AUDIT_CONTENTS_AT_JULY_2024_SQL),
+], ids=["local_time", "late_claims_report", "daily_claim_totals", "audit_as_of_time"])
+def test_time_jobs_do_not_depend_on_the_session_zone(spark, sf001, job, sql):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_matches_sql(job(spark, sf001), sql, sf001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+
+
 def test_like_filter_reaches_the_scan_and_prunes_columns(spark, sf001):
     plan = plan_text(analytics.like_filter(spark, sf001))
     assert "PushedFilters: [IsNotNull(firstname), StringContains(firstname,ra)]" in plan
