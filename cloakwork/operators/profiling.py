@@ -1,9 +1,12 @@
 """Finding columns that hold personal data, and suggesting rules for them.
 
-Each column is profiled in one aggregate pass over its table: the share of its
-non-NULL values that look like an e-mail address, an IP address, a phone number,
-a nine-digit insurance number, a URL, or a person's name.  The column's *kind* is
-the best-matching pattern when at least half of its values match.
+Each non-NULL value is classified once, by the first pattern it matches (e-mail
+address, IP address, nine-digit insurance number, phone number, URL, person's
+name), and the classes are counted per column in one pass with map-side
+combining.  A column's *kind* is its most frequent class when that covers at
+least half of its values; name-like columns with few distinct values (genders,
+departments, codes) are categories instead, found by a second pass over just
+those columns.
 
 Existing rule sets are the training data: for every kind, the rule most often
 given to columns of that kind becomes the suggestion for unruled columns of the
@@ -17,11 +20,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from cloakwork.sources.tables import bounded_rows
+
 KIND_PATTERNS = [
     ("email", r"^\s*[^@\s]+@[^@\s]+\.[^@\s]+\s*$"),
     ("ip_address", r"^\s*(?:\d{1,3}(?:\.\d{1,3}){3}|[0-9A-Fa-f:]*:[0-9A-Fa-f:]+)\s*$"),
-    ("phone", r"^\s*\+?[\d\s().-]{7,}\d\s*$"),
     ("national_id", r"^\s*\d{3}[\s-]?\d{3}[\s-]?\d{3}\s*$"),
+    ("phone", r"^\s*\+?[\d\s().-]{7,}\d\s*$"),
     ("url", r"^\s*(?i)(?:https?:?/?/?|www\.)\S*$"),
     ("person_name", r"^\s*\p{L}[\p{L}'\- ]{0,40}\s*$"),
 ]
@@ -34,27 +39,46 @@ CATEGORY_MAX_SHARE = 0.01
 def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
     """``table_name, column_name, kind, share`` for every string column (one scan)."""
     columns = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    aggs = []
-    for c in columns:
-        value = F.col(f"`{c}`")
-        aggs.append(F.count(value).alias(f"{c}__n"))
-        aggs.append(F.approx_count_distinct(value).alias(f"{c}__distinct"))
+
+    def kind_of(value):
+        # The first matching kind, in the order of KIND_PATTERNS; later patterns are not tried.
+        expr = F.when(value.isNull(), F.lit(None))
         for kind, pattern in KIND_PATTERNS:
-            aggs.append(F.count_if(value.rlike(pattern)).alias(f"{c}__{kind}"))
-    totals = df.agg(*aggs)
-    cells = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("kind"),
-                 (F.col(f"`{c}__{kind}`") / F.greatest(F.col(f"`{c}__n`"), F.lit(1))).alias("share"),
-                 F.col(f"`{c}__distinct`").alias("distinct"), F.col(f"`{c}__n`").alias("n"))
-        for c in columns for kind, _ in KIND_PATTERNS
-    ])
-    long = totals.select(F.explode(cells).alias("cell")).select("cell.*")
+            expr = expr.when(value.rlike(pattern), F.lit(kind))
+        return expr.otherwise(F.lit("other"))
+
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), kind_of(F.col(f"`{c}`")).alias("kind"))
+                      for c in columns])
+    # One small (column, kind) count per task, combined map-side.
+    counts = (df.select(F.explode(cells).alias("cell")).select("cell.*")
+              .where(F.col("kind").isNotNull())
+              .groupBy("column_name", "kind").agg(F.count(F.lit(1)).alias("hits")))
+    per_column = Window.partitionBy("column_name")
+    long = counts.select("column_name", "kind", (F.col("hits") / F.sum("hits").over(per_column)).alias("share"),
+                         F.sum("hits").over(per_column).alias("n"))
+    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     best = Window.partitionBy("column_name").orderBy(F.col("share").desc(), F.col("kind"))
-    ranked = long.withColumn("_rn", F.row_number().over(best)).where(F.col("_rn") == 1)
-    # Free text with few distinct values (codes, genders, departments) is a category, not a name.
+    ranked = (long.where(F.col("kind") != "other")
+              .withColumn("_rn", F.row_number().over(best)).where(F.col("_rn") == 1).drop("_rn"))
+    ranked = names.join(ranked, "column_name", "left").select(
+        "column_name", F.coalesce("kind", F.lit("other")).alias("kind"),
+        F.coalesce("share", F.lit(0.0)).alias("share"), F.coalesce("n", F.lit(0)).alias("n"),
+    ).checkpoint(eager=True)
+    # Free text with few distinct values (codes, genders, departments) is a category, not a
+    # name.  Distinct counts are taken in a second pass over the name-like columns only.
+    candidates = [r.column_name for r in bounded_rows(
+        ranked.where((F.col("kind") == "person_name") & (F.col("share") >= MIN_SHARE)).select("column_name"))]
+    if candidates:
+        counted = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`")).alias(c) for c in candidates])
+        distinct = counted.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("distinct")) for c in candidates
+        ])).alias("d")).select("d.*")
+        ranked = ranked.join(distinct, "column_name", "left")
+    else:
+        ranked = ranked.withColumn("distinct", F.lit(None).cast("long"))
     few_values = F.col("distinct") <= F.greatest(F.lit(CATEGORY_MAX_DISTINCT), F.col("n") * CATEGORY_MAX_SHARE)
     kind = (F.when(F.col("share") < MIN_SHARE, F.lit("none"))
-            .when((F.col("kind") == "person_name") & few_values, F.lit("category"))
+            .when((F.col("kind") == "person_name") & F.coalesce(few_values, F.lit(False)), F.lit("category"))
             .otherwise(F.col("kind")))
     return ranked.select(
         F.lit(table_name).alias("table_name"), "column_name", kind.alias("kind"),
