@@ -155,7 +155,8 @@ def validate_and_quarantine(spark: SparkSession, data_dir: str, output_path: str
     """Split member records into a clean table and an annotated quarantine table, in one write.
 
     Rows land under ``quarantined=false`` (clean, unchanged) or ``quarantined=true``
-    (error text rewritten).  Returns what was written, read back.
+    (error text rewritten).  Each task writes at most one file per side, so the
+    split needs no shuffle.  Returns what was written, read back.
     """
     path = output_path or new_run_dir(spark, "validation")
     classified = validation.classify(_members(spark, data_dir))

@@ -217,8 +217,11 @@ def masked_export_by_client(spark: SparkSession, data_dir: str, key: str = DEFAU
     """Write strictly masked claims under client / table / service-month folders and count them.
 
     Rewriting a folder replaces its contents (dynamic partition overwrite); folders
-    not in the new data are left alone.  Files are capped at ``max_records_per_file``
-    rows, so a hot client-month is written by many tasks in bounded files.
+    not in the new data are left alone.  Rows are rebalanced by folder before the
+    write: AQE sizes the write tasks to the advisory partition size, splitting a
+    hot client-month over several tasks and merging small ones, so each folder
+    gets a few well-sized files instead of one per input task.  Files are also
+    capped at ``max_records_per_file`` rows.
     """
     path = output_path or new_run_dir(spark, "export")
     data = read_table(spark, data_dir, "claim_history")
@@ -232,6 +235,7 @@ def masked_export_by_client(spark: SparkSession, data_dir: str, key: str = DEFAU
         "tablename": F.lit(EXPORT_TABLE),
         "service_month": F.date_format("service_date", "yyyy-MM"),
     })
+    out = out.hint("rebalance", "clientname", "tablename", "service_month")
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy("clientname", "tablename", "service_month").parquet(path))
