@@ -232,6 +232,30 @@ def masked_columns_strict(columns: list[str], lines: list[RuleLine]) -> list[str
     return [c for c in columns if c in winners]
 
 
+def mask_columns(df: DataFrame, specs: dict, key: str | None = None) -> DataFrame:
+    """Mask columns in place in one projection, without a rule table.
+
+    ``specs`` maps a column name to a mask name from
+    :data:`cloakwork.functions.masks.MASKS_BY_NAME` (``substitute``, ``nullify``,
+    ``shift``, ``base64``, ``digest``, ``hmac``) or to ``(name, params)``.  Nullified
+    columns keep their type; ``hmac`` needs ``key``.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    out = []
+    for name in df.columns:
+        column = F.col(f"`{name}`")
+        spec = specs.get(name)
+        if spec is not None:
+            mask_name, params = (spec, {}) if isinstance(spec, str) else spec
+            params = {"data_type": types[name], **({"key": key} if key is not None else {}), **params}
+            column = masks.MASKS_BY_NAME[mask_name](column, **params)
+        out.append(column.alias(name))
+    missing = set(specs) - set(df.columns)
+    if missing:
+        raise ValueError(f"columns not in the table: {sorted(missing)}")
+    return df.select(*out)
+
+
 # --------------------------------------------------------------------------- dictionaries
 
 def substitute_from_table(df: DataFrame, column: str, dictionary: DataFrame, key: str, value: str,

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import hmac
+
 import pytest
-from pyspark.sql import functions as F
 
 from cloakwork.functions import masks
 from cloakwork.operators import routing, rules
@@ -93,6 +95,18 @@ def test_strict_highest_line_wins_for_repeated_identical_tokens(people):
     assert out.first().dept is None
 
 
+def test_mask_columns_without_a_rule_table(people):
+    out = rules.mask_columns(people, {"Ipaddress": "shift", "salary": "nullify", "firstname": "hmac",
+                                      "dept": ("substitute", {"mapping": {"Sales": "S"}, "default": "-"})},
+                             key="abc")
+    assert out.columns == people.columns and dict(out.dtypes)["salary"] == "bigint"
+    first = out.first()
+    assert (first.Ipaddress, first.salary, first.dept) == ("iqjfinqfijfj", None, "S")
+    assert first.firstname == hmac.new(b"abc", b"James", hashlib.sha256).hexdigest()
+    with pytest.raises(ValueError):
+        rules.mask_columns(people, {"nope": "shift"})
+
+
 def test_strict_plan_is_one_projection(people):
     out = rules.apply_rules_strict(people, _lines(("Ipaddress", "shift"), ("firstname", "hmac")))
     plan = plan_text(out)
@@ -204,4 +218,3 @@ def test_masks_from_rules_match_the_mask_functions(people):
     out = rules.apply_rules_strict(people, _lines(("Url", "base64")))
     expected = people.select(masks.base64_text("Url").alias("Url"))
     assert [r.Url for r in out.collect()] == [r.Url for r in expected.collect()]
-    assert F is not None
