@@ -76,9 +76,13 @@ def local_time(spark: SparkSession, data_dir: str, zone: str = "US/Central") ->
 
 
 def like_filter(spark: SparkSession, data_dir: str, pattern: str = "%ra%") -> DataFrame:
-    """Claims whose first name matches a case-sensitive LIKE pattern (pushed to the scan)."""
-    return _claims(spark, data_dir).where(F.col("firstname").like(pattern)).select(
-        "claim_id", "received_ts", "firstname")
+    """Claims whose first name matches a case-sensitive LIKE pattern (pushed to the scan).
+
+    Only ``%`` and ``_`` are wildcards; every other character, backslash included,
+    is literal (the escape character is NUL, which no pattern contains).
+    """
+    matches = F.like(F.col("firstname"), F.lit(pattern), F.lit("\u0000"))
+    return _claims(spark, data_dir).where(matches).select("claim_id", "received_ts", "firstname")
 
 
 def daily_claim_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,6 +83,12 @@ def test_like_filter_reaches_the_scan_and_prunes_columns(spark, sf001):
     assert "ReadSchema: struct<claim_id:bigint,firstname:string,received_ts:timestamp>" in plan
 
 
+def test_like_filter_takes_backslashes_literally(spark, sf001):
+    assert analytics.like_filter(spark, sf001, pattern="%\\%").count() == 0
+    named = spark.read.parquet(f"{sf001}/claim_history.parquet").where("firstname IS NOT NULL")
+    assert analytics.like_filter(spark, sf001, pattern="%").count() == named.count()
+
+
 def test_column_masks_read_only_their_columns(spark, sf001):
     plan = plan_text(masking.mask_hmac_md5(spark, sf001))
     assert "ReadSchema: struct<claim_id:bigint,phone:string,received_ts:timestamp>" in plan
