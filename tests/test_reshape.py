@@ -62,6 +62,8 @@ def test_transpose_round_trip_and_cap(spark):
     assert [tuple(r)[2:] for r in out] == [("a", "b", "c"), ("1", "2", "3"), (None, "x", "")]
     with pytest.raises(ValueError):
         reshape.transpose(df, ["n"], max_rows=2)
+    empty = reshape.transpose(df.limit(0), ["n"]).orderBy("position").collect()
+    assert [(r.position, r.column_name) for r in empty] == [(1, "s"), (2, "n"), (3, "t")]
 
 
 def test_partition_report_sums_to_the_row_count(spark):
