@@ -105,11 +105,13 @@ def transpose(df: DataFrame, order_by: list[str | Column], max_rows: int = 1000)
                  F.col(f"`{name}`").cast("string").alias("value"))
         for pos, name in enumerate(df.columns, start=1)
     ])
+    # Every input column gives a row, even when the table has no rows.
+    columns = df.sparkSession.createDataFrame(list(enumerate(df.columns, start=1)), "position int, column_name string")
+    if n == 0:
+        return columns
     long = indexed.select("_i", F.explode(cells).alias("cell")).select("_i", "cell.*")
     wide = long.groupBy("position").agg(*[
         F.max(F.when(F.col("_i") == i, F.col("value"))).alias(f"_{i}") for i in range(1, n + 1)
     ])
-    # Every input column gives a row, even when the table has no rows.
-    columns = df.sparkSession.createDataFrame(list(enumerate(df.columns, start=1)), "position int, column_name string")
     return columns.join(wide, "position", "left").select(
         F.col("position").cast("int"), "column_name", *[f"_{i}" for i in range(1, n + 1)])
