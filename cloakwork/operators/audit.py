@@ -249,6 +249,27 @@ class AuditStore:
                 .where(F.col("generation") == live_gen)
                 .select(*CHANGE_COLUMNS))
 
+    def snapshot(self, version: int | None = None) -> DataFrame:
+        """Contents of every log in the store at ``version`` (current contents when None)."""
+        return snapshot(self.changes(), version)
+
+    def history(self) -> DataFrame:
+        return history(self.changes())
+
+    def restore(self, target_version: int, run_ts) -> DataFrame:
+        """Commit one compensating version per log that returns it to ``target_version``."""
+        return self._commit_fixed(restore_rows(self.changes(), target_version, run_ts))
+
+    def delete_client(self, client: str, run_ts) -> DataFrame:
+        """Commit one version per log that removes the client's current entries."""
+        return self._commit_fixed(delete_rows(self.changes(), client, run_ts))
+
+    def _commit_fixed(self, rows: DataFrame) -> DataFrame:
+        # Materialised first, so the returned rows do not re-read the grown store.
+        fixed = rows.checkpoint(eager=True)
+        self.commit(fixed)
+        return fixed
+
     def register_view(self, name: str) -> None:
         """Expose the current change rows to SQL as the temporary view ``name``."""
         self.changes().createOrReplaceTempView(name)

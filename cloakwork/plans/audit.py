@@ -60,22 +60,20 @@ def audit_delete_client(spark: SparkSession, data_dir: str, client: str = "clien
     (a fresh one unless ``store_path`` names an existing store) and the new rows
     are appended there.  Returns the committed rows.
     """
-    store = audit.AuditStore(spark, store_path) if store_path else audit.AuditStore.create(
-        spark, _changes(spark, data_dir))
-    # Materialised before the commit, so the returned rows do not re-read the grown store.
-    rows = audit.delete_rows(store.changes(), client, run_timestamp(run_ts)).checkpoint(eager=True)
-    store.commit(rows)
-    return rows
+    return _store(spark, data_dir, store_path).delete_client(client, run_timestamp(run_ts))
 
 
 def audit_restore(spark: SparkSession, data_dir: str, version: int = 10, run_ts=None,
                   store_path: str | None = None) -> DataFrame:
     """Restore every log to its contents at ``version`` by committing one compensating version."""
-    store = audit.AuditStore(spark, store_path) if store_path else audit.AuditStore.create(
-        spark, _changes(spark, data_dir))
-    rows = audit.restore_rows(store.changes(), version, run_timestamp(run_ts)).checkpoint(eager=True)
-    store.commit(rows)
-    return rows
+    return _store(spark, data_dir, store_path).restore(version, run_timestamp(run_ts))
+
+
+def _store(spark: SparkSession, data_dir: str, store_path: str | None) -> audit.AuditStore:
+    """The named store, or a new one loaded with the folder's change table."""
+    if store_path:
+        return audit.AuditStore(spark, store_path)
+    return audit.AuditStore.create(spark, _changes(spark, data_dir))
 
 
 # --------------------------------------------------------------------------- reference SQL (DuckDB)

@@ -116,6 +116,20 @@ def test_store_append_numbers_versions_and_reset_starts_over(spark, changes):
     assert store.changes().where(F.col("log_name") == "L").count() == 2
 
 
+def test_store_restore_and_delete_commit_new_versions(spark, changes):
+    store = audit.AuditStore.create(spark, changes)
+    deleted = store.delete_client("client_b", T0)
+    assert deleted.count() == 0  # nothing current for client_b: no version added
+    restored = store.restore(3, T0)
+    assert {r.version for r in restored.collect()} == {6}
+    assert _entries(store.snapshot().where(F.col("log_name") == "L")) == \
+        _entries(audit.snapshot(changes, 3).where(F.col("log_name") == "L"))
+    assert store.history().where(F.col("log_name") == "L").count() == 7
+    # The rows returned by restore stay fixed after the store grows.
+    store.delete_client("client_a", T0)
+    assert {r.version for r in restored.collect()} == {6}
+
+
 def test_store_view_and_detail(spark, changes):
     store = audit.AuditStore.create(spark, changes)
     store.register_view("logevents_view")
