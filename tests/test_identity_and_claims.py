@@ -113,11 +113,13 @@ def test_heavy_members_match_exact_shares(spark, sf001):
     assert got == {k: float(v) for k, v in exact.items()}
 
 
-def test_identity_groups_on_real_members_match_union_find(spark, sf001):
-    members = read_table(spark, sf001, "member_history").select("member_id", "email", "sin")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_identity_groups_on_real_members_match_union_find(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    members = read_table(spark, data_dir, "member_history").select("member_id", "email", "sin")
     expected = _union_find([tuple(r) for r in members.collect()])
     got = {r.member_id: (r.group_id, r.group_size)
-           for r in analytics.member_identity_groups(spark, sf001).collect()}
+           for r in analytics.member_identity_groups(spark, data_dir).collect()}
     assert got == expected
 
 
