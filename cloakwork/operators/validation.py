@@ -33,10 +33,14 @@ def error_text_compat(columns=CHECKED_COLUMNS, start: Column | str = "error") ->
     return text
 
 
-def error_text_strict(columns=CHECKED_COLUMNS, start: Column | str = "error") -> Column:
+WITHHELD = "<withheld>"
+
+
+def error_text_strict(columns=CHECKED_COLUMNS, start: Column | str = "error", withhold=()) -> Column:
+    """Never-NULL error text; columns in ``withhold`` (e.g. masked ones) show no clear value."""
     text = F.coalesce(F.col(start) if isinstance(start, str) else start, F.lit(""))
     for c in columns:
-        value = F.coalesce(F.col(c).cast("string"), F.lit("NULL"))
+        value = F.lit(WITHHELD) if c in withhold else F.coalesce(F.col(c).cast("string"), F.lit("NULL"))
         piece = F.when(F.col(flag_column(c)) == 0, F.lit("")).otherwise(
             F.concat(F.lit(f"{c}:"), value, F.lit(",")))
         text = F.concat(text, piece)
@@ -49,18 +53,18 @@ def failed(columns=CHECKED_COLUMNS) -> Column:
     return ~reduce(lambda a, b: a & b, passes)
 
 
-def annotate_errors(df: DataFrame, profile: str = "strict", columns=CHECKED_COLUMNS) -> DataFrame:
+def annotate_errors(df: DataFrame, profile: str = "strict", columns=CHECKED_COLUMNS, withhold=()) -> DataFrame:
     """Replace ``error`` with the accumulated text of the chosen profile."""
-    text = error_text_compat(columns) if profile == "compat" else error_text_strict(columns)
+    text = error_text_compat(columns) if profile == "compat" else error_text_strict(columns, withhold=withhold)
     return df.withColumn("error", text)
 
 
-def classify(df: DataFrame, columns=CHECKED_COLUMNS) -> DataFrame:
+def classify(df: DataFrame, columns=CHECKED_COLUMNS, withhold=()) -> DataFrame:
     """Add ``quarantined``; failing rows get the strict error text, clean rows keep theirs."""
     bad = failed(columns)
     return df.withColumns({
         "quarantined": bad,
-        "error": F.when(bad, error_text_strict(columns)).otherwise(F.col("error")),
+        "error": F.when(bad, error_text_strict(columns, withhold=withhold)).otherwise(F.col("error")),
     })
 
 

@@ -31,6 +31,13 @@ def test_strict_never_loses_text(spark):
     assert [r.error for r in out.collect()] == [c[4] for c in CASES]
 
 
+def test_strict_can_withhold_clear_values(spark):
+    out = validation.annotate_errors(_frame(spark), "strict", columns=("v",), withhold=("v",))
+    got = [r.error for r in out.collect()]
+    assert got == ["", "v:<withheld>,", "v:<withheld>,", "p,v:<withheld>,", "p,", "v:<withheld>,", ""]
+    assert not any("x" in g for g in got)
+
+
 def test_classify_puts_every_row_in_one_side(spark):
     out = validation.classify(_frame(spark), columns=("v",)).collect()
     assert [r.quarantined for r in out] == [False, True, True, True, False, True, False]
