@@ -8,7 +8,9 @@ removed as a unit before narrower patterns (such as digit runs) can split it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # (tag, Java regular expression), applied in this order.
@@ -45,6 +47,42 @@ def mask_identifiers(c: Column | str, secrets: bool = True) -> Column:
     return text
 
 
+def _lower_contains_any(*words: str):
+    return lambda t: reduce(lambda a, b: a | b, [F.lower(t).contains(w) for w in words])
+
+
+#: Cheap tests that must hold for a pattern to match; a text failing one skips that pass.
+GUARDS = {
+    SECRET_PATTERNS[0][1]: lambda t: t.contains("-----BEGIN"),
+    SECRET_PATTERNS[1][1]: _lower_contains_any("key", "secret", "token", "passw", "pwd"),
+    SECRET_PATTERNS[2][1]: lambda t: t.contains("AKIA"),
+    SECRET_PATTERNS[3][1]: lambda t: t.contains("gh") & t.contains("_"),
+    SECRET_PATTERNS[4][1]: lambda t: t.contains("sk-"),
+    SECRET_PATTERNS[5][1]: _lower_contains_any("bearer"),
+    IDENTIFIER_PATTERNS[0][1]: lambda t: t.contains("@"),
+    IDENTIFIER_PATTERNS[2][1]: lambda t: t.contains(":"),
+}
+
+
+def mask_text_column(df: DataFrame, column: str, output: str | None = None, secrets: bool = True) -> DataFrame:
+    """:func:`mask_identifiers` over a whole table, skipping passes a text cannot match.
+
+    Each pattern is one projection step guarded by a cheap substring test (most
+    texts hold no secrets, so most secret passes are skipped).  The steps stay
+    separate projections -- Catalyst does not merge a step into the next one when
+    that would evaluate a regular-expression pass more than once -- and run in one
+    code-generated stage.  Results equal :func:`mask_identifiers`.
+    """
+    work = "__masked_text"
+    out = df.withColumn(work, F.col(f"`{column}`"))
+    for tag, pattern in (SECRET_PATTERNS if secrets else []) + IDENTIFIER_PATTERNS:
+        text = F.col(work)
+        replaced = F.regexp_replace(text, pattern, f"[{tag}]")
+        guard = GUARDS.get(pattern)
+        out = out.withColumn(work, replaced if guard is None else F.when(guard(text), replaced).otherwise(text))
+    return out.withColumn(output or column, F.col(work)).drop(work)
+
+
 def count_tags(c: Column | str) -> Column:
     """Number of masking tags in a text."""
     text = F.col(c) if isinstance(c, str) else c
