@@ -43,6 +43,8 @@ def row_index(df: DataFrame, order_by: list[str | Column], name: str = "row_idx"
         "_pid",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     ).fillna(0, subset=["_off"])
+    # monotonically_increasing_id is documented to hold the partition id in its upper
+    # 31 bits and the row's position within the partition in the lower 33 bits.
     position = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)
     return (
         ranged.join(F.broadcast(offsets), "_pid", "inner")
