@@ -30,6 +30,12 @@ KIND_PATTERNS = [
     ("url", r"^\s*(?i)(?:https?:?/?/?|www\.)\S*$"),
     ("person_name", r"^\s*\p{L}[\p{L}'\- ]{0,40}\s*$"),
 ]
+#: Substring tests implied by a kind's pattern: cheap checks that skip the regex.
+KIND_GUARDS = {
+    "email": lambda v: v.contains("@"),
+    "ip_address": lambda v: v.contains(".") | v.contains(":"),
+    "url": lambda v: F.lower(v).contains("http") | F.lower(v).contains("www."),
+}
 MIN_SHARE = 0.5
 #: A name-like column with at most this many distinct values (or this share of its rows) is a category.
 CATEGORY_MAX_DISTINCT = 100
@@ -41,10 +47,13 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
     columns = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
 
     def kind_of(value):
-        # The first matching kind, in the order of KIND_PATTERNS; later patterns are not tried.
+        # The first matching kind, in the order of KIND_PATTERNS; later patterns are not tried,
+        # and a pattern whose required characters are absent is not run at all.
         expr = F.when(value.isNull(), F.lit(None))
         for kind, pattern in KIND_PATTERNS:
-            expr = expr.when(value.rlike(pattern), F.lit(kind))
+            guard = KIND_GUARDS.get(kind)
+            test = value.rlike(pattern) if guard is None else guard(value) & value.rlike(pattern)
+            expr = expr.when(test, F.lit(kind))
         return expr.otherwise(F.lit("other"))
 
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), kind_of(F.col(f"`{c}`")).alias("kind"))
