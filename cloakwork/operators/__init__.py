@@ -1,0 +1 @@
+"""DataFrame operators: rule application, routing, validation, audit change tables, reshaping, claims analytics."""
