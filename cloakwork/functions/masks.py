@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
-#: The fixed department dictionary of the original masking notebook.
+#: The fixed legacy department dictionary (department -> alias).
 DEPT_ALIASES = {"Sales": "selas", "Admin": "nimda", "IT": "ti"}
 
 #: Letter-shift distance of the ``shift`` mask.

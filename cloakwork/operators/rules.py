@@ -3,7 +3,7 @@
 A rule set maps a column (``field_name``) to a rule token.  Two profiles:
 
 ``compat``
-    The layout of the original notebooks: every input column is kept and each
+    The legacy layout: every input column is kept and each
     recognised legacy rule *adds* a prefixed masked column.  Only the four legacy
     tokens act, with their historical effects (the names mislead: the "URL" rule
     letter-shifts, the "HMAC" rule writes NULL).  Unknown tokens add nothing.
@@ -30,7 +30,7 @@ from pyspark.sql.types import StringType
 from cloakwork.functions import masks
 from cloakwork.sources.tables import bounded_rows, sized_broadcast
 
-# Legacy rule tokens of the original notebooks (exact spelling matters).
+# Legacy rule tokens, as existing rule files spell them (exact spelling matters).
 URL_TOKEN = "udf_Url_Deidentification"
 EMAIL_TOKEN = "udf_EmailAddress_Deidentification_InBinary"
 NULLIFY_TOKEN = "udf_dept_nullification_desc"

@@ -4,7 +4,7 @@ Each checked column ``c`` has a flag column ``flag_c``: 0 passed, any other valu
 failed, NULL unknown (treated as failed).  The error text is built in one
 projection -- no shuffle, fully code-generated.
 
-``compat`` reproduces the original expression exactly: it appends ``c:value,`` for
+``compat`` reproduces the legacy expression exactly: it appends ``c:value,`` for
 each failing column with ``concat``, so a NULL start or a failing NULL value turns
 the whole text NULL.  ``strict`` starts from ``''`` for a NULL start and writes
 ``c:NULL,`` for a failing NULL value, so the result is never NULL.
