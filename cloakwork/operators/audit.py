@@ -29,7 +29,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, LongType, StringType, Str
                                StructType, TimestampType)
 
 from cloakwork.session import new_run_dir
-from cloakwork.sources.tables import read_parquet_or_empty
+from cloakwork.sources.tables import read_parquet_or_empty, sized_broadcast
 
 PAYLOAD = ["clientname", "tablename", "crf_columns_list"]
 KEY = ["log_name", "entry_id"]
@@ -234,10 +234,12 @@ class AuditStore:
         return read_parquet_or_empty(self.spark, f"{self.path}/{sub}", schema)
 
     def _generations(self) -> DataFrame:
+        """Current generation per log: one row per dropped log, broadcast after a size check,
+        so reading change rows never shuffles them."""
         schema = StructType([StructField("log_name", StringType()), StructField("generation", LongType()),
                              StructField("event_ts", TimestampType())])
-        return self._read("generations", schema).groupBy("log_name").agg(
-            F.max("generation").alias("current_generation"))
+        return sized_broadcast(self._read("generations", schema).groupBy("log_name").agg(
+            F.max("generation").alias("current_generation")))
 
     def changes(self) -> DataFrame:
         """Change rows of every log's current generation."""
