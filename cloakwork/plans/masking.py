@@ -1,8 +1,10 @@
 """Jobs that mask one or two columns of a whole table, keyed by the row's identity.
 
-Each is a single projection over a Parquet scan: only the key and source columns
+Most are a single projection over a Parquet scan: only the key and source columns
 are read (column pruning reaches the scan), nothing shuffles, and the masks run in
-generated code.
+generated code.  Two need more: ``mask_substitute_table`` joins a size-checked
+broadcast dictionary (still no shuffle of the member rows), and ``mask_swap``
+numbers the records and joins each to its successor.
 """
 
 from __future__ import annotations
