@@ -4,7 +4,8 @@ Hot keys are the norm in claims intake (a placeholder member can carry a tenth o
 all rows, a busy member many more), so every operator here reduces before it
 shuffles: latest-row selection is a top-1-per-key window, which Spark plans with a
 partial ``WindowGroupLimit`` on the map side; counts and sums are hash aggregates
-with map-side combining; joins happen after aggregation, when each key has one row.
+with map-side combining; joins happen after reduction, with one row per key on at
+least one side, and a hot key on the other side is split by AQE's skew handling.
 """
 
 from __future__ import annotations
