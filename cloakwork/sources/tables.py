@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 #: Largest configuration table (catalog, rule set, dictionary) accepted.
 CONFIG_MAX_ROWS = 100_000
 
-#: Largest table broadcast to every executor by :func:`sized_broadcast`.
-BROADCAST_MAX_ROWS = 1_000_000
+#: Largest table broadcast to every executor by :func:`sized_broadcast`: a few tens of
+#: megabytes for the narrow tables it is used on (dictionaries, routing, token vaults).
+BROADCAST_MAX_ROWS = 250_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
