@@ -10,7 +10,8 @@ numbering, positional joins, transposition, value swapping, streaming intake).
 
 Subpackages:
 
-* ``functions``  -- Column -> Column masks, usable in any projection.
+* ``functions``  -- Column -> Column masks, usable in any projection, and the same
+                    masks as temporary SQL functions (``functions.sql``).
 * ``sources``    -- table readers, configuration loaders, CSV intake.
 * ``operators``  -- DataFrame -> DataFrame building blocks (rules, routing,
                     validation, audit change tables, reshaping, claims analytics).
