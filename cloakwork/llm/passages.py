@@ -37,7 +37,7 @@ LEAST_CELLS, MOST_CELLS = 1 << 20, 1 << 29
 SLICE_CELLS = 1 << 18
 
 
-def _windows(w: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def markers(w: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first word and marker of every window."""
     hashes, at = sequence_hashes(w, window)
     runs, start = sequence_hashes(w, min(MARKER_WORDS, window))
@@ -66,7 +66,7 @@ def repeated_cells(docs: DataFrame, window: int = WINDOW) -> tuple[np.ndarray, i
         seen = []
         for batch in small_batches(batches):
             w = words(batch.column("text"))
-            _, at, marker = _windows(w, window)
+            _, at, marker = markers(w, window)
             doc = np.searchsorted(w.first, at, side="right").astype(np.uint64)
             new = np.ones(len(at), dtype=bool)
             new[1:] = (marker[1:] != marker[:-1]) | (doc[1:] != doc[:-1])
@@ -107,7 +107,7 @@ def _candidates(docs: DataFrame, window: int) -> DataFrame:
     def pick(batches):
         for batch in small_batches(batches):
             w = words(batch.column("text"))
-            hashes, at, marker = _windows(w, window)
+            hashes, at, marker = markers(w, window)
             cell = _cells(marker, bits)
             twice = (shared.value[cell >> np.uint64(3)] >> (7 - (cell & np.uint64(7)).astype(np.uint8)) & 1).all(axis=0)
             hashes, doc = hashes[twice], np.searchsorted(w.first, at[twice], side="right") - 1

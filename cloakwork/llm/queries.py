@@ -5,11 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloakwork.llm import decontamination, near_duplicates, packing, passages, token_files
+from cloakwork.llm import (
+    decontamination, near_duplicates, packing, passages, personal_data, quality, suffixes, token_files, toxicity, url_filter,
+)
 from cloakwork.llm.tokens import tokenizer_file
 from cloakwork.sources.tables import read_table
 
 
+#: Host, start of the path, verdict.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by its address and the addresses it is an alias of."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_pages(read_table(spark, data_dir, "pages"), rules)
+
+
 def earlier_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document earlier documents already have, and a digest of what is left."""
     cut = passages.drop_repeated_passages(read_table(spark, data_dir, "documents"))
@@ -38,3 +56,36 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay all documents into training sequences of 4096 tokens."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad signs in each document, and whether it is good enough to keep."""
+    judged = quality.judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "good")
+
+
+def passages_in_common(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that a document shares with another, and the first document that has it."""
+    return suffixes.shared_passages(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labels so that the rest can test it."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scores = toxicity.score_documents(read_table(spark, data_dir, "documents"), labels)
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, and a digest of the fixed formats among it."""
+
+    def written(kind: str):
+        return F.transform(kind, lambda s: F.concat_ws(":", F.lit(kind), s["start"].cast("string"), s["end"].cast("string")))
+
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    fixed = F.concat(*map(written, personal_data.PATTERNS))
+    return found.select(
+        "doc_id", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in personal_data.PATTERNS),
+        F.sha2(F.array_join(fixed, ","), 256).alias("base_sha256"),
+        F.array_join(F.concat(fixed, written("credential")), ",").alias("spans"))
