@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from cloakwork.llm.words import SPACE_SEPARATED, range_hashes, text_buffer
 
 #: Pieces remembered by a worker process before it starts afresh (about 40 bytes each).
-REMEMBERED_PIECES = 4_000_000
+REMEMBERED_PIECES = 2_000_000
 
 _SPACE, _LETTER, _DIGIT, _PUNCTUATION, _OTHER = range(5)
 _CLASS = np.full(256, _OTHER, dtype=np.uint8)

@@ -35,7 +35,7 @@ LOWER_ASCII[0x41:0x5B] += 32
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
 _MASK = (1 << 64) - 1
-_CHUNK = 1 << 22
+_CHUNK = 1 << 18
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -162,7 +162,7 @@ def text_of(w: Words, i: int) -> np.ndarray:
     return np.arange(w.first[i], w.first[i + 1])
 
 
-def small_batches(batches, column: str = "text", most: int = 1 << 22):
+def small_batches(batches, column: str = "text", most: int = 1 << 21):
     """Cut Arrow record batches so that each piece holds about ``most`` bytes of text (one row at least)."""
     for batch in batches:
         _, offsets = text_buffer(batch.column(column))
