@@ -29,7 +29,7 @@ from pyspark.sql.types import (ArrayType, BooleanType, LongType, StringType, Str
                                StructType, TimestampType)
 
 from cloakwork.session import new_run_dir
-from cloakwork.sources.tables import read_parquet_or_empty, sized_broadcast
+from cloakwork.sources.tables import CommittedTable, read_parquet_or_empty, sized_broadcast, with_files
 
 PAYLOAD = ["clientname", "tablename", "crf_columns_list"]
 KEY = ["log_name", "entry_id"]
@@ -69,13 +69,13 @@ def snapshot_at_time(changes: DataFrame, instant) -> DataFrame:
     """Contents of every log at its last version committed at or before ``instant``.
 
     Logs with no such version give no rows.  The per-log version table has one row
-    per log; AQE broadcasts it when its measured size allows.
+    per log and is broadcast after a size check, so change rows are not dealt by log.
     """
     chosen = (
         commits(changes).where(F.col("commit_ts") <= F.lit(instant).cast("timestamp"))
         .groupBy("log_name").agg(F.max("version").alias("_as_of"))
     )
-    scoped = changes.join(chosen, "log_name", "inner").where(F.col("version") <= F.col("_as_of"))
+    scoped = changes.join(sized_broadcast(chosen), "log_name", "inner").where(F.col("version") <= F.col("_as_of"))
     return _latest_rows(scoped.drop("_as_of")).where(F.col("live")).select(*KEY, *PAYLOAD)
 
 
@@ -209,30 +209,38 @@ def write_rows(records: DataFrame, log_name: str, version: int, run_ts, operatio
 class AuditStore:
     """Append-only Parquet store of change tables, one folder per store.
 
-    Layout: ``<path>/changes`` holds change rows partitioned by ``log_name`` and
-    tagged with the log's ``generation``; ``<path>/generations`` records drops.
-    Dropping a log appends a new generation, after which scans ignore the old rows;
-    no file is ever rewritten or deleted, so a failed job leaves nothing half-done
-    (Spark's output committer publishes each append whole).  One writer per log is
+    Layout: ``<path>/changes`` holds change rows tagged with the log's ``generation``;
+    ``<path>/generations`` records drops.  Dropping a log appends a new generation,
+    after which scans ignore the old rows; no file is ever rewritten or deleted.  Each
+    append counts only once its commit row is written, so a job that stops inside a
+    write leaves the store as it was.  ``base`` is an existing change table, read in
+    place as generation 0; the store writes only new rows.  One writer per log is
     assumed, as with any commit-numbered log.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.base = base
+        schema = StructType(CHANGE_SCHEMA.fields + [StructField("generation", LongType())])
+        self._changes = CommittedTable(spark, f"{self.path}/changes", schema)
 
     @classmethod
     def create(cls, spark: SparkSession, initial: DataFrame | None = None, path: str | None = None) -> "AuditStore":
-        """A new store in a fresh folder, optionally seeded with existing change rows."""
-        store = cls(spark, path or new_run_dir(spark, "audit-store"))
-        if initial is not None:
-            store._write_changes(initial.select(*CHANGE_COLUMNS).withColumn("generation", F.lit(0).cast("bigint")))
-        return store
+        """A new store in a fresh folder, optionally on top of existing change rows."""
+        return cls(spark, path or new_run_dir(spark, "audit-store"), initial)
 
     # ---- reading
     def _read(self, sub: str, schema: StructType) -> DataFrame:
         return read_parquet_or_empty(self.spark, f"{self.path}/{sub}", schema)
 
+    def _all_changes(self, files: bool = False) -> DataFrame:
+        rows = self._changes.read(files)
+        if self.base is None:
+            return rows
+        old = (with_files(self.base) if files else self.base).withColumn("generation", F.lit(0).cast("bigint"))
+        return old.select(rows.columns).unionAll(rows)
+
     def _generations(self) -> DataFrame:
         """Current generation per log: one row per dropped log, broadcast after a size check,
         so reading change rows never shuffles them."""
@@ -243,8 +251,7 @@ class AuditStore:
 
     def changes(self) -> DataFrame:
         """Change rows of every log's current generation."""
-        schema = StructType(CHANGE_SCHEMA.fields + [StructField("generation", LongType())])
-        rows = self._read("changes", schema)
+        rows = self._all_changes()
         gens = self._generations()
         live_gen = F.coalesce(F.col("current_generation"), F.lit(0))
         return (rows.join(gens, "log_name", "left")
@@ -278,9 +285,7 @@ class AuditStore:
 
     def detail(self) -> DataFrame:
         """Per log: change rows, version range, and the data files and bytes behind them."""
-        schema = StructType(CHANGE_SCHEMA.fields + [StructField("generation", LongType())])
-        rows = self._read("changes", schema).select(
-            "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_bytes"))
+        rows = self._all_changes(files=True)
         live = rows.join(self._generations(), "log_name", "left").where(
             F.col("generation") == F.coalesce(F.col("current_generation"), F.lit(0)))
         files = live.select("log_name", "_file", "_bytes").distinct().groupBy("log_name").agg(
@@ -299,16 +304,13 @@ class AuditStore:
         return None if row is None or row.v is None else int(row.v)
 
     # ---- writing
-    def _write_changes(self, rows: DataFrame) -> None:
-        rows.write.mode("append").partitionBy("log_name").parquet(f"{self.path}/changes")
-
     def commit(self, rows: DataFrame) -> None:
         """Append prepared change rows (one or more logs' next versions) in one job."""
         gens = self._generations()
         tagged = (rows.select(*CHANGE_COLUMNS).join(gens, "log_name", "left")
                   .withColumn("generation", F.coalesce(F.col("current_generation"), F.lit(0)).cast("bigint"))
                   .drop("current_generation"))
-        self._write_changes(tagged.select(*CHANGE_COLUMNS, "generation"))
+        self._changes.append(tagged.select(*CHANGE_COLUMNS, "generation"), None)
 
     def append(self, log_name: str, records: DataFrame, run_ts) -> DataFrame:
         """Append payload records to ``log_name`` as one new version; return the stored rows.

@@ -85,7 +85,7 @@ def heavy_members(claims: DataFrame, threshold: float = 0.01) -> DataFrame:
     approximation bound.  NULL members count toward the total only.
     """
     per_member = claims.groupBy("member_id").agg(F.count(F.lit(1)).alias("_n"))
-    total = per_member.agg(F.sum("_n")).scalar()
+    total = claims.agg(F.count(F.lit(1))).scalar()  # reads no column
     return (
         per_member.where(F.col("member_id").isNotNull() & (F.col("_n") > F.lit(threshold) * total))
         .select("member_id", F.col("_n").cast("double").alias("count_est"))

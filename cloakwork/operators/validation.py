@@ -68,6 +68,11 @@ def classify(df: DataFrame, columns=CHECKED_COLUMNS, withhold=()) -> DataFrame:
     })
 
 
+def reported_error() -> Column:
+    """The strict error text of a classified row: clean rows were stored as they came, NULL text included."""
+    return F.coalesce("error", F.lit("")).alias("error")
+
+
 def error_rates(df: DataFrame, columns=CHECKED_COLUMNS) -> DataFrame:
     """Per checked column: rows checked, passed, failed, unknown -- one scan, one tiny aggregate."""
     aggs = [F.count(F.lit(1)).alias("rows_checked")]

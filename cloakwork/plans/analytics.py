@@ -166,7 +166,7 @@ def validate_and_quarantine(spark: SparkSession, data_dir: str, output_path: str
     classified = validation.classify(_members(spark, data_dir))
     classified.write.mode("errorifexists").partitionBy("quarantined").parquet(path)
     written = spark.read.schema(classified.schema).parquet(path)
-    return written.select("member_id", "record_ts", "quarantined", "error")
+    return written.select("member_id", "record_ts", "quarantined", validation.reported_error())
 
 
 # --------------------------------------------------------------------------- reshaping
@@ -295,7 +295,7 @@ ERROR_TEXT_STRICT_EXPR = """coalesce(error, '')
 ERROR_TEXT_STRICT_SQL = f"SELECT member_id, record_ts, {ERROR_TEXT_STRICT_EXPR} AS error FROM member_history"
 
 QUARANTINE_SPLIT_SQL = f"""
-SELECT member_id, record_ts, q AS quarantined, CASE WHEN q THEN {ERROR_TEXT_STRICT_EXPR} ELSE error END AS error
+SELECT member_id, record_ts, q AS quarantined, {ERROR_TEXT_STRICT_EXPR} AS error
 FROM (SELECT *, NOT (coalesce(flag_email = 0, false) AND coalesce(flag_phone = 0, false)
                      AND coalesce(flag_sin = 0, false) AND coalesce(flag_ipaddress = 0, false)) AS q
       FROM member_history)"""

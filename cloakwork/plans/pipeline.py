@@ -30,7 +30,7 @@ from cloakwork.plans.sql_parts import (CATALOG_CTE, LATEST_MEMBERS_CTE, hmac_sql
                                        strict_claims_sql)
 from cloakwork.session import new_run_dir, work_root
 from cloakwork.sources import config
-from cloakwork.sources.tables import bounded_rows, read_parquet_or_empty, read_table
+from cloakwork.sources.tables import CommittedTable, bounded_rows, read_parquet_or_empty, read_table, sized_broadcast
 
 #: Catalog names whose data is present, and the table holding it.
 DATA_BINDINGS = {"mbr_History": "member_history", "clm_History": "claim_history"}
@@ -239,7 +239,10 @@ def masked_export_by_client(spark: SparkSession, data_dir: str, key: str = DEFAU
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", max_records_per_file)
      .partitionBy("clientname", "tablename", "service_month").parquet(path))
-    written = spark.read.schema(out.schema).parquet(path)
+    months = out.select("service_month").distinct()  # other folders are left from earlier runs
+    written = spark.read.schema(out.schema).parquet(path).where(
+        F.col("clientname").eqNullSafe(F.lit(client)) & (F.col("tablename") == EXPORT_TABLE)).join(
+        sized_broadcast(months), "service_month", "left_semi")
     # The report is fixed now: a later rewrite of the same folders must not change it.
     return written.groupBy("clientname", "tablename", "service_month").agg(
         F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
@@ -252,16 +255,16 @@ def mask_claims_incremental(spark: SparkSession, data_dir: str, key: str = DEFAU
                             max_commits: int | None = None) -> DataFrame:
     """Mask claims intake batch by batch into a masked table, resuming after the last committed batch.
 
-    ``batch_id`` is stored in the masked rows, so the high-water mark commits
-    atomically with the data.  Each commit appends whole batches (at most
-    ``batches_per_commit``); ``max_commits`` stops early.  Returns the masked table.
+    Each commit appends whole batches (at most ``batches_per_commit``) and the last
+    batch's number in one step, so a stop at any point, inside a write too, neither
+    loses nor repeats rows.  ``max_commits`` stops early.  Returns the masked table.
     """
     path = output_path or new_run_dir(spark, "masked-claims")
     data = read_table(spark, data_dir, "claim_history")
     lines = rules.family_lines(read_table(spark, data_dir, "field_rules"), "clm")
     schema = rules.apply_rules_strict(data, lines, key).schema
-    masked_table = read_parquet_or_empty(spark, path, schema)
-    high_water = masked_table.agg(F.max("batch_id")).first()[0]
+    masked_table = CommittedTable(spark, path, schema, "high_water bigint")
+    high_water = masked_table.commits().agg(F.max("high_water")).first()[0]
     commits = 0
     while max_commits is None or commits < max_commits:
         pending = data.select("batch_id").distinct()
@@ -274,10 +277,10 @@ def mask_claims_incremental(spark: SparkSession, data_dir: str, key: str = DEFAU
         chunk = data.where(F.col("batch_id") <= F.lit(cut))
         if high_water is not None:
             chunk = chunk.where(F.col("batch_id") > F.lit(high_water))
-        rules.apply_rules_strict(chunk, lines, key).write.mode("append").parquet(path)
+        masked_table.append(rules.apply_rules_strict(chunk, lines, key), cut)
         high_water = cut
         commits += 1
-    return read_parquet_or_empty(spark, path, schema)
+    return masked_table.read()
 
 
 # --------------------------------------------------------------------------- latest masked members

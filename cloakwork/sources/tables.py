@@ -12,8 +12,11 @@ Two guards keep small-table shortcuts honest at any scale:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 #: Largest configuration table (catalog, rule set, dictionary) accepted.
 CONFIG_MAX_ROWS = 100_000
@@ -55,3 +58,39 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         if "PATH_NOT_FOUND" in text or "does not exist" in text.lower():
             return spark.createDataFrame([], schema)
         raise
+
+
+def with_files(df: DataFrame) -> DataFrame:
+    """Add the file of each row and its size in bytes (``_file, _bytes``); NULL for rows that no file holds."""
+    if df.inputFiles():
+        return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_bytes"))
+    return df.select("*", F.lit(None).cast("string").alias("_file"), F.lit(None).cast("bigint").alias("_bytes"))
+
+
+class CommittedTable:
+    """A table that grows by whole appends: a stop inside a write leaves nothing to read.
+
+    Each append writes its rows to a folder of its own under ``<path>/rows`` and then adds
+    one row to ``<path>/commits``, a single file that Spark publishes by renaming it.
+    Readers take only rows whose folder is listed there.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema, notes: str = "note string"):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.notes = f"commit string, {notes}"
+
+    def commits(self) -> DataFrame:
+        """One row per finished append: its folder and the notes stored with it."""
+        return read_parquet_or_empty(self.spark, f"{self.path}/commits", self.notes)
+
+    def append(self, rows: DataFrame, *notes) -> None:
+        commit = f"c-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/rows/commit={commit}")
+        self.spark.createDataFrame([(commit, *notes)], self.notes).coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
+
+    def read(self, files: bool = False) -> DataFrame:
+        """All rows of finished appends, on request with their files (see :func:`with_files`)."""
+        stored = StructType([*self.schema.fields, StructField("commit", StringType())])
+        rows = read_parquet_or_empty(self.spark, f"{self.path}/rows", stored)
+        listed = sized_broadcast(self.commits().select("commit"))
+        return (with_files(rows) if files else rows).join(listed, "commit", "left_semi").drop("commit")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cloakwork.operators import audit
+from cloakwork.session import new_run_dir
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 PAYLOAD = {
@@ -131,7 +132,9 @@ def test_store_restore_and_delete_commit_new_versions(spark, changes):
 
 
 def test_store_view_and_detail(spark, changes):
-    store = audit.AuditStore.create(spark, changes)
+    path = new_run_dir(spark, "change-table")
+    changes.write.parquet(path)  # the store reads an existing table where it lies
+    store = audit.AuditStore.create(spark, spark.read.parquet(path))
     store.register_view("logevents_view")
     assert spark.sql("SELECT count(*) AS n FROM logevents_view WHERE log_name = 'L'").first().n == 11
     detail = {r.log_name: (r.change_rows, r.min_version, r.max_version, r.files > 0, r.bytes > 0)

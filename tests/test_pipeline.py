@@ -49,8 +49,10 @@ def test_incremental_masking_resumes_without_loss_or_duplicates(spark, sf0001):
     full = rules.apply_rules_strict(spark, sf0001)
     path = new_run_dir(spark, "incremental-test")
     pipeline.mask_claims_incremental(spark, sf0001, output_path=path, batches_per_commit=50, max_commits=1)
-    partial = spark.read.parquet(path).count()
+    partial = pipeline.mask_claims_incremental(spark, sf0001, output_path=path, max_commits=0).count()
     assert 0 < partial < full.count()
+    # A write that stopped before its commit row: its last batches are there, the mark is not.
+    full.orderBy(F.desc("batch_id")).limit(20).write.parquet(f"{path}/rows/commit=c-stopped")
     done = pipeline.mask_claims_incremental(spark, sf0001, output_path=path, batches_per_commit=50)
     assert normalised_rows(done.collect()) == normalised_rows(full.collect())
 
@@ -76,6 +78,18 @@ def test_export_rewrite_replaces_folders(spark, sf0001):
     assert sum(r.rows for r in second.collect()) == read_table(spark, sf0001, "claim_history").count()
 
 
+def test_export_reports_only_the_folders_it_wrote(spark, sf0001):
+    path, january = new_run_dir(spark, "export-test"), new_run_dir(spark, "january")
+    whole = pipeline.masked_export_by_client(spark, sf0001, output_path=path).collect()
+    for name in ("field_rules", "table_catalog"):
+        read_table(spark, sf0001, name).write.parquet(f"{january}/{name}.parquet")
+    claims = read_table(spark, sf0001, "claim_history").where("month(service_date) = 1")
+    claims.write.parquet(f"{january}/claim_history.parquet")
+    report = pipeline.masked_export_by_client(spark, january, output_path=path).collect()
+    assert [(r.service_month, r.rows) for r in report] == [("2024-01", claims.count())]
+    assert spark.read.parquet(path).count() == sum(r.rows for r in whole)
+
+
 def test_catalog_run_writes_bound_tables_and_audits_every_route(spark, sf0001):
     root = new_run_dir(spark, "catalog-test")
     out = pipeline.deidentify_catalog_run(spark, sf0001, run_ts=RUN_TS, output_path=root)

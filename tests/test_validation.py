@@ -45,6 +45,11 @@ def test_classify_puts_every_row_in_one_side(spark):
     assert [r.error for r in out if not r.quarantined] == ["", "p,", None]
 
 
+def test_reported_error_is_the_strict_text_of_every_row(spark):
+    out = validation.classify(_frame(spark), columns=("v",)).select(validation.reported_error()).collect()
+    assert [r.error for r in out] == [c[4] for c in CASES]
+
+
 def test_error_rates_add_up(spark):
     out = validation.error_rates(_frame(spark), columns=("v",)).collect()
     (row,) = out
