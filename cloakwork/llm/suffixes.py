@@ -11,8 +11,8 @@ place.
    50 words that contains its head is sorted and compared in the same way.
 3. Neighbouring alignments that match are one longer passage.
 
-Sorting and comparing are aggregations with partial results, so a passage that a third
-of all documents share costs one row per task, not one group.
+Comparing is an aggregation with partial results.  Matches then return to their documents
+by a join on content, whose hot keys adaptive execution can split.
 """
 
 from __future__ import annotations
