@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # (tag, Java regular expression), applied in this order.
@@ -23,29 +23,18 @@ SECRET_PATTERNS = [
     ("SECRET", r"(?i)\bbearer\s+[A-Za-z0-9._~+/-]{16,}=*"),
 ]
 IDENTIFIER_PATTERNS = [
-    ("EMAIL", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
-    ("IP", r"\b(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\b"),
+    # An address cut off after its "@" still names a person.
+    ("EMAIL", r"(?<![\p{L}\p{M}\p{N}._%+-])[\p{L}\p{M}\p{N}._%+-]+@(?:[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*)?"),
+    # Zero-padded and out-of-range parts are mistyped addresses, not other numbers.
+    ("IP", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d)"),
     ("IP", r"(?i)\b(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}\b|(?i)\b(?:[0-9a-f]{1,4}:){1,6}:(?:[0-9a-f]{1,4}(?::[0-9a-f]{1,4})*)?\b"),
     ("CARD", r"\b(?:\d[ -]?){12,18}\d\b"),
     ("SIN", r"\b\d{3}[ -]\d{3}[ -]\d{3}\b"),
     ("PHONE", r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\b\d{3})[ .-]?\d{3}[ .-]\d{4}\b"),
+    ("PHONE", r"(?<![\d.-])\d{3}[.-]\d{4}(?![\d-])"),
 ]
 TAG_PATTERN = r"\[(?:SECRET|EMAIL|IP|CARD|SIN|PHONE)\]"
 
-#: A character every match of the tag's patterns must contain; texts without it skip the pass.
-REQUIRED_CHARACTER = {"EMAIL": "@"}
-
-
-def mask_identifiers(c: Column | str, secrets: bool = True) -> Column:
-    """Replace e-mail and IP addresses, card, insurance and phone numbers (and secrets) by tags."""
-    text = F.col(c) if isinstance(c, str) else c
-    patterns = (SECRET_PATTERNS if secrets else []) + IDENTIFIER_PATTERNS
-    for tag, pattern in patterns:
-        replaced = F.regexp_replace(text, pattern, f"[{tag}]")
-        needed = REQUIRED_CHARACTER.get(tag)
-        text = replaced if needed is None else F.when(text.contains(needed), replaced).otherwise(text)
-    return text
-
 
 def _lower_contains_any(*words: str):
     return lambda t: reduce(lambda a, b: a | b, [F.lower(t).contains(w) for w in words])
@@ -62,25 +51,24 @@ GUARDS = {
     IDENTIFIER_PATTERNS[0][1]: lambda t: t.contains("@"),
     IDENTIFIER_PATTERNS[2][1]: lambda t: t.contains(":"),
 }
+#: Fails at once, whatever the text.
+NOTHING = r"\A(?!)"
 
 
-def mask_text_column(df: DataFrame, column: str, output: str | None = None, secrets: bool = True) -> DataFrame:
-    """:func:`mask_identifiers` over a whole table, skipping passes a text cannot match.
+def mask_identifiers(c: Column | str, secrets: bool = True) -> Column:
+    """Replace e-mail and IP addresses, card, insurance and phone numbers (and secrets) by tags.
 
-    Each pattern is one projection step guarded by a cheap substring test (most
-    texts hold no secrets, so most secret passes are skipped).  The steps stay
-    separate projections -- Catalyst does not merge a step into the next one when
-    that would evaluate a regular-expression pass more than once -- and run in one
-    code-generated stage.  Results equal :func:`mask_identifiers`.
+    Each pass uses the text of the one before it once, so the expression stays small when
+    a filter repeats it.  A guard looks at the original text and, where it fails, swaps the
+    pass's pattern for one that matches nothing.
     """
-    work = "__masked_text"
-    out = df.withColumn(work, F.col(f"`{column}`"))
+    source = F.col(c) if isinstance(c, str) else c
+    text = source
     for tag, pattern in (SECRET_PATTERNS if secrets else []) + IDENTIFIER_PATTERNS:
-        text = F.col(work)
-        replaced = F.regexp_replace(text, pattern, f"[{tag}]")
         guard = GUARDS.get(pattern)
-        out = out.withColumn(work, replaced if guard is None else F.when(guard(text), replaced).otherwise(text))
-    return out.withColumn(output or column, F.col(work)).drop(work)
+        used = F.lit(pattern) if guard is None else F.when(guard(source), F.lit(pattern)).otherwise(F.lit(NOTHING))
+        text = F.regexp_replace(text, used, F.lit(f"[{tag}]"))
+    return text
 
 
 def count_tags(c: Column | str) -> Column:

@@ -4,9 +4,11 @@ Each non-NULL value is classified once, by the first pattern it matches (e-mail
 address, IP address, nine-digit insurance number, phone number, URL, person's
 name), and the classes are counted per column in one pass with map-side
 combining.  A column's *kind* is its most frequent class when that covers at
-least half of its values; name-like columns with few distinct values (genders,
-departments, codes) are categories instead, found by a second pass over just
-those columns.
+least half of its values.  A name-like column whose values repeat so often that two
+rows picked at random are likely to agree (genders, departments, codes) is a category
+instead; that likelihood does not depend on the number of rows.  Whole-number columns
+say little by their digits, so their kind is their own name: what rules do to a column
+of that name in one table is suggested for the others.
 
 Existing rule sets are the training data: for every kind, the rule most often
 given to columns of that kind becomes the suggestion for unruled columns of the
@@ -18,9 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
-from cloakwork.sources.tables import bounded_rows
+from pyspark.sql.types import IntegralType, StringType
 
 KIND_PATTERNS = [
     ("email", r"^\s*[^@\s]+@[^@\s]+\.[^@\s]+\s*$"),
@@ -37,14 +37,14 @@ KIND_GUARDS = {
     "url": lambda v: F.lower(v).contains("http") | F.lower(v).contains("www."),
 }
 MIN_SHARE = 0.5
-#: A name-like column with at most this many distinct values (or this share of its rows) is a category.
-CATEGORY_MAX_DISTINCT = 100
-CATEGORY_MAX_SHARE = 0.01
+#: Least chance that two rows of a name-like column agree for it to be a category.
+CATEGORY_AGREEMENT = 0.03
 
 
 def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
-    """``table_name, column_name, kind, share`` for every string column (one scan)."""
+    """``table_name, column_name, kind, share`` for every text and whole-number column."""
     columns = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    numbers = [f.name for f in df.schema.fields if isinstance(f.dataType, IntegralType)]
 
     def kind_of(value):
         # The first matching kind, in the order of KIND_PATTERNS; later patterns are not tried,
@@ -63,36 +63,28 @@ def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
               .where(F.col("kind").isNotNull())
               .groupBy("column_name", "kind").agg(F.count(F.lit(1)).alias("hits")))
     per_column = Window.partitionBy("column_name")
-    long = counts.select("column_name", "kind", (F.col("hits") / F.sum("hits").over(per_column)).alias("share"),
-                         F.sum("hits").over(per_column).alias("n"))
+    long = counts.select("column_name", "kind", (F.col("hits") / F.sum("hits").over(per_column)).alias("share"))
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     best = Window.partitionBy("column_name").orderBy(F.col("share").desc(), F.col("kind"))
     ranked = (long.where(F.col("kind") != "other")
               .withColumn("_rn", F.row_number().over(best)).where(F.col("_rn") == 1).drop("_rn"))
     ranked = names.join(ranked, "column_name", "left").select(
-        "column_name", F.coalesce("kind", F.lit("other")).alias("kind"),
-        F.coalesce("share", F.lit(0.0)).alias("share"), F.coalesce("n", F.lit(0)).alias("n"),
+        "column_name", F.coalesce("kind", F.lit("other")).alias("kind"), F.coalesce("share", F.lit(0.0)).alias("share"),
     ).checkpoint(eager=True)
-    # Free text with few distinct values (codes, genders, departments) is a category, not a
-    # name.  Distinct counts are taken in a second pass over the name-like columns only.
-    candidates = [r.column_name for r in bounded_rows(
-        ranked.where((F.col("kind") == "person_name") & (F.col("share") >= MIN_SHARE)).select("column_name"))]
-    if candidates:
-        counted = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`")).alias(c) for c in candidates])
-        distinct = counted.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("distinct")) for c in candidates
-        ])).alias("d")).select("d.*")
-        ranked = ranked.join(distinct, "column_name", "left")
-    else:
-        ranked = ranked.withColumn("distinct", F.lit(None).cast("long"))
-    few_values = F.col("distinct") <= F.greatest(F.lit(CATEGORY_MAX_DISTINCT), F.col("n") * CATEGORY_MAX_SHARE)
+    likely = ranked.where(F.col("share") >= MIN_SHARE)
+    candidates = [r.column_name for r in likely.where("kind = 'person_name'").collect()]  # column names of one table
+    values = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value")) for c in candidates
+    ])).alias("cell")).select("cell.*") if candidates else df.sparkSession.createDataFrame([], "column_name string, value string")
+    n = F.col("n").cast("double")
+    agreement = (values.where("value is not null").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+                 .groupBy("column_name").agg((F.sum(n * (n - 1)) / F.greatest(F.sum(n) * (F.sum(n) - 1), F.lit(1.0))).alias("agree")))
     kind = (F.when(F.col("share") < MIN_SHARE, F.lit("none"))
-            .when((F.col("kind") == "person_name") & F.coalesce(few_values, F.lit(False)), F.lit("category"))
+            .when(F.col("agree") >= CATEGORY_AGREEMENT, F.lit("category"))
             .otherwise(F.col("kind")))
-    return ranked.select(
-        F.lit(table_name).alias("table_name"), "column_name", kind.alias("kind"),
-        F.col("share").cast("double").alias("share"),
-    )
+    texts = ranked.join(agreement, "column_name", "left").select("column_name", kind.alias("kind"), F.col("share").cast("double").alias("share"))
+    counted = df.sparkSession.createDataFrame([(c, f"number:{c.lower()}", 1.0) for c in numbers], "column_name string, kind string, share double")
+    return texts.unionByName(counted).select(F.lit(table_name).alias("table_name"), "column_name", "kind", "share")
 
 
 def suggest_rules(profiles: DataFrame, table_rules: DataFrame, known_tokens: tuple[str, ...]) -> DataFrame:

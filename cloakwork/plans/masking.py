@@ -96,7 +96,7 @@ def mask_swap(spark: SparkSession, data_dir: str, seed: int = 20240101) -> DataF
 def mask_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phone numbers, e-mail and IP addresses (and other identifiers) inside claim notes replaced by tags."""
     claims = read_table(spark, data_dir, "claim_history").select(*CLAIM_KEY, "notes")
-    masked = text.mask_text_column(claims, "notes", "notes_masked")
+    masked = claims.withColumn("notes_masked", text.mask_identifiers("notes"))
     return masked.select(*CLAIM_KEY, "notes_masked").withColumn(
         "identifiers_masked", text.count_tags("notes_masked"))
 
@@ -104,7 +104,7 @@ def mask_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_documents_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal identifiers and secrets inside every shared document replaced by tags, whole texts."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
-    masked = text.mask_text_column(docs, "text", "text_masked")
+    masked = docs.withColumn("text_masked", text.mask_identifiers("text"))
     return masked.select("doc_id", "lang", "text_masked").withColumn(
         "identifiers_masked", text.count_tags("text_masked"))
 

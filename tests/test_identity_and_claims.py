@@ -132,3 +132,13 @@ def test_pii_detection_suggests_rules_learned_from_existing_ones(spark, sf001):
     for row in rows.values():
         if row.current_rule is not None:
             assert row.suggested_rule is None
+
+
+def test_pii_detection_does_not_depend_on_table_size(spark, sf0001, sf001):
+    def found(folder):
+        return {(r.table_name, r.column_name): (r.kind, r.suggested_rule) for r in analytics.pii_column_detection(spark, folder).collect()}
+
+    small = found(sf0001)
+    assert small == found(sf001)
+    assert small["claim_history", "firstname"][0] == "person_name" and small["member_history", "dept"][0] == "category"
+    assert small["member_history", "member_id"][1] == "hmac" and ("member_history", "salary") in small
