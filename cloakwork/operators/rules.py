@@ -224,6 +224,19 @@ def apply_rules_strict(df: DataFrame, lines: list[RuleLine], key: str = DEFAULT_
     return df.select(*out)
 
 
+def merge_rule_lines(rule_sets: list[list[RuleLine]]) -> list[RuleLine]:
+    """One line per field for a table that several rule sets reach, given in run order.
+
+    Within a set a field's last line wins, and does nothing if its token is unknown; of
+    several sets that mask a field the last one wins.  So every column is masked once.
+    """
+    merged: dict[str, RuleLine] = {}
+    for lines in rule_sets:
+        last = {line.field_name.strip().lower(): line for line in sorted(lines, key=lambda line: line.line_no)}
+        merged |= {field: line for field, line in last.items() if line.rule_token.strip() in KNOWN_TOKENS}
+    return list(merged.values())
+
+
 def masked_columns_strict(columns: list[str], lines: list[RuleLine]) -> list[str]:
     """Names of the columns a valid strict rule set masks, in table order."""
     winners, problems = check_rules_strict(columns, lines)

@@ -5,11 +5,13 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cloakwork.operators import audit
 from cloakwork.plans import run_timestamp
 from cloakwork.plans.sql_parts import snapshot_cte
-from cloakwork.sources.tables import read_table
+from cloakwork.session import new_run_dir
+from cloakwork.sources.tables import CommittedTable, read_table, sized_broadcast
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +78,28 @@ def _store(spark: SparkSession, data_dir: str, store_path: str | None) -> audit.
     return audit.AuditStore.create(spark, _changes(spark, data_dir))
 
 
+def audit_compaction(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write an audit store's current generations to a new store and report what was retired per log.
+
+    A log's current generation is its greatest one; a log whose greatest generation was
+    dropped has none.  The old store is left as it is and the new one counts only once
+    committed, so a stop leaves one of them whole.
+    """
+    stored = read_table(spark, data_dir, "audit_generations")
+    rows = stored.dropDuplicates(["log_name", "generation", "entry_id", "version"])
+    sizes = rows.groupBy("log_name", "generation").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.col("operation") == "DROP").alias("dropped")).checkpoint()
+    last = sizes.groupBy("log_name").agg(F.max(F.struct("generation", "dropped")).alias("last")).select(
+        "log_name", F.when(~F.col("last.dropped"), F.col("last.generation")).alias("current_generation"))
+    current = last.where("current_generation is not null").withColumnRenamed("current_generation", "generation")
+    compacted = CommittedTable(spark, output_path or new_run_dir(spark, "audit-compacted"), stored.schema)
+    compacted.append(rows.join(sized_broadcast(current), ["log_name", "generation"], "left_semi").select(*stored.columns), None)
+    kept = F.coalesce(F.col("generation") == F.col("current_generation"), F.lit(False))
+    return sizes.join(last, "log_name").groupBy("log_name", "current_generation").agg(
+        F.sum(F.when(kept, F.col("n")).otherwise(0)).alias("kept_rows"), F.sum(F.when(kept, 0).otherwise(F.col("n"))).alias("retired_rows"),
+        F.count_if(~kept).alias("retired_generations"))
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
 CURRENT_AUDIT_CONTENTS_SQL = f"WITH {snapshot_cte('current_contents')} SELECT * FROM current_contents"
@@ -114,3 +138,13 @@ SELECT coalesce(v1.log_name, v2.log_name) AS log_name, coalesce(v1.entry_id, v2.
        CASE WHEN v1.entry_id IS NULL THEN 'added' ELSE 'removed' END AS change
 FROM v1 FULL OUTER JOIN v2 ON v1.log_name = v2.log_name AND v1.entry_id = v2.entry_id
 WHERE v1.entry_id IS NULL OR v2.entry_id IS NULL"""
+
+RETIRED_AUDIT_GENERATIONS_SQL = """
+WITH r AS (SELECT DISTINCT log_name, generation, entry_id, version, operation FROM audit_generations),
+g AS (SELECT log_name, generation, count(*) AS n, bool_or(operation = 'DROP') AS dropped FROM r GROUP BY ALL),
+c AS (SELECT *, generation = max(generation) OVER (PARTITION BY log_name) AND NOT dropped AS kept FROM g)
+SELECT log_name, max(generation) FILTER (WHERE kept) AS current_generation,
+       CAST(coalesce(sum(n) FILTER (WHERE kept), 0) AS BIGINT) AS kept_rows,
+       CAST(coalesce(sum(n) FILTER (WHERE NOT kept), 0) AS BIGINT) AS retired_rows,
+       count(*) FILTER (WHERE NOT kept) AS retired_generations
+FROM c GROUP BY log_name"""

@@ -2,8 +2,6 @@
 
 Write discipline, used throughout:
 
-* every table is written by one Spark job, so Spark's output committer publishes
-  it whole or not at all;
 * nothing is rewritten in place: a rerun writes a new attempt folder and a small
   commit-marker table says which attempt counts, so readers never see half a table
   and no earlier output is ever deleted;
@@ -53,28 +51,33 @@ def _routed_audit_rows(spark: SparkSession, data_dir: str, run_ts) -> tuple[Data
     return rows, rule_sets
 
 
+def _bound_rows(routed: DataFrame, bindings: dict[str, str]) -> list:
+    """Routed rows of the names bound to data; the rest of the catalog stays on the cluster."""
+    return bounded_rows(routed.where(F.col("tablename").isin(*bindings)).select("tablename", "family", "run_order"))
+
+
 def _bound_plan(routed_rows: list) -> dict[str, list[str]]:
     """Bound table name -> its families in run order."""
     plan: dict[str, list[tuple[int, str]]] = {}
     for r in routed_rows:
-        if r.tablename in DATA_BINDINGS:
-            plan.setdefault(r.tablename, []).append((r.run_order, r.family))
+        plan.setdefault(r.tablename, []).append((r.run_order, r.family))
     return {t: [f for _, f in sorted(fams)] for t, fams in plan.items()}
 
 
-def deidentify_catalog_run(spark: SparkSession, data_dir: str, run_ts=None,
-                           output_path: str | None = None) -> DataFrame:
+def deidentify_catalog_run(spark: SparkSession, data_dir: str, run_ts=None, output_path: str | None = None,
+                           bindings: dict[str, str] = DATA_BINDINGS) -> DataFrame:
     """Route the catalog, mask bound tables with the legacy rules, write them, and audit.
 
+    ``bindings`` says which catalog names have data, and in which table.
     One audit row per routed (table, family), also for names without data, is
     appended to the run's audit log as one version.  Returns those rows.
     """
     ts = run_timestamp(run_ts)
     root = output_path or new_run_dir(spark, "catalog-run")
     audit_rows, rule_sets = _routed_audit_rows(spark, data_dir, ts)
-    routed = bounded_rows(audit_rows.select("tablename", "family", "run_order"))
+    routed = _bound_rows(audit_rows, bindings)
     for table, fams in _bound_plan(routed).items():
-        masked = read_table(spark, data_dir, DATA_BINDINGS[table])
+        masked = read_table(spark, data_dir, bindings[table])
         for fam in fams:
             masked = rules.apply_rules_compat(masked, rules.family_rules(rule_sets, fam))
         masked.write.mode("errorifexists").parquet(f"{root}/tables/{table}")
@@ -83,7 +86,7 @@ def deidentify_catalog_run(spark: SparkSession, data_dir: str, run_ts=None,
     return result
 
 
-def _strict_validity(spark: SparkSession, data_dir: str, routed: list) -> tuple[dict, list]:
+def _strict_validity(spark: SparkSession, data_dir: str, routed: list, bindings: dict[str, str]) -> tuple[dict, list]:
     """Per family: valid or not, checked against every bound table it routes to."""
     field_rules = read_table(spark, data_dir, "field_rules")
     families = sorted({r.family for r in routed})
@@ -91,18 +94,18 @@ def _strict_validity(spark: SparkSession, data_dir: str, routed: list) -> tuple[
     problems: list[tuple] = []
     for fam in families:
         lines = rules.family_lines(field_rules, fam)
-        bound = sorted({r.tablename for r in routed if r.family == fam and r.tablename in DATA_BINDINGS})
+        bound = sorted({r.tablename for r in routed if r.family == fam})
         found = list(rules.check_rules_strict(None, lines)[1])
         for table in bound:
-            columns = read_table(spark, data_dir, DATA_BINDINGS[table]).columns
+            columns = read_table(spark, data_dir, bindings[table]).columns
             found += [p for p in rules.check_rules_strict(columns, lines)[1] if p.status == "missing_field"]
         valid[fam] = not found
         problems += [(fam, p.line_no, p.field_name, p.status) for p in found]
     return valid, problems
 
 
-def deidentify_catalog_strict(spark: SparkSession, data_dir: str, run_ts=None, key: str = DEFAULT_KEY,
-                              output_path: str | None = None) -> DataFrame:
+def deidentify_catalog_strict(spark: SparkSession, data_dir: str, run_ts=None, key: str = DEFAULT_KEY, output_path: str | None = None,
+                              bindings: dict[str, str] = DATA_BINDINGS) -> DataFrame:
     """Catalog run in the strict profile: check every rule, write only valid bound tables.
 
     Status per routed (table, family): ``written`` (bound, all its families valid),
@@ -112,8 +115,8 @@ def deidentify_catalog_strict(spark: SparkSession, data_dir: str, run_ts=None, k
     ts = run_timestamp(run_ts)
     root = output_path or new_run_dir(spark, "catalog-strict")
     audit_rows, _ = _routed_audit_rows(spark, data_dir, ts)
-    routed = bounded_rows(audit_rows.select("tablename", "family", "run_order", "clientname"))
-    valid, problems = _strict_validity(spark, data_dir, routed)
+    routed = _bound_rows(audit_rows, bindings)
+    valid, problems = _strict_validity(spark, data_dir, routed, bindings)
     spark.createDataFrame(problems, "family string, line_no int, field_name string, status string") \
         .write.mode("errorifexists").parquet(f"{root}/problems")
     field_rules = read_table(spark, data_dir, "field_rules")
@@ -122,9 +125,8 @@ def deidentify_catalog_strict(spark: SparkSession, data_dir: str, run_ts=None, k
         ok = all(valid[f] for f in fams)
         status[table] = "written" if ok else "rejected"
         if ok:  # every family was checked before this first write
-            masked = read_table(spark, data_dir, DATA_BINDINGS[table])
-            for fam in fams:
-                masked = rules.apply_rules_strict(masked, rules.family_lines(field_rules, fam), key)
+            lines = rules.merge_rule_lines([rules.family_lines(field_rules, fam) for fam in fams])
+            masked = rules.apply_rules_strict(read_table(spark, data_dir, bindings[table]), lines, key)
             masked.write.mode("errorifexists").parquet(f"{root}/tables/{table}")
     labels = spark.createDataFrame(list(status.items()), "tablename string, status string")
     result = audit_rows.join(labels, "tablename", "left").select(
@@ -138,6 +140,41 @@ def deidentify_catalog_strict(spark: SparkSession, data_dir: str, run_ts=None, k
     return result.select("clientname", "tablename", "family", "status")
 
 
+#: Person columns that the report over chosen tables shows after masking.
+PERSON_COLUMNS = ["member_id", "firstname", "lastname", "gender", "dept", "salary", "email", "phone", "sin", "ipaddress", "url"]
+
+
+def deidentify_chosen_tables(catalog: DataFrame, field_rules: DataFrame, families: DataFrame, tables: dict[str, DataFrame],
+                             row_time: dict[str, str], key: str = DEFAULT_KEY, run_ts=None,
+                             output_path: str | None = None) -> DataFrame:
+    """Mask the data given for catalog names, each column once, and show the written person columns.
+
+    ``tables`` maps catalog names to their data and ``row_time`` to the column that dates
+    its rows.  All rule sets that reach a name are merged; a rule for a column that the
+    table lacks stops the run before anything is written.  Names that no family reaches
+    are left out.  One audit row is appended per written table and family.
+    """
+    spark = catalog.sparkSession
+    ts, root = run_timestamp(run_ts), output_path or new_run_dir(spark, "chosen-tables")
+    routed = routing.route_substring(config.load_table_catalog(catalog).where(F.col("tablename").isin(*tables)), families)
+    plan = _bound_plan(bounded_rows(routed))
+    masked = {
+        name: rules.apply_rules_strict(tables[name], rules.merge_rule_lines([rules.family_lines(field_rules, f) for f in reached]), key)
+        for name, reached in plan.items()}
+    for i, (name, rows) in enumerate(masked.items()):  # a catalog name need not be a valid folder name
+        rows.write.parquet(f"{root}/tables/{i}")
+    columns = routing.family_columns(config.load_rule_sets(field_rules))
+    audit.AuditStore(spark, f"{root}/audit").append(AUDIT_LOG, routed.join(columns, "family", "left").select(
+        "clientname", "tablename", F.coalesce("crf_columns_list", F.array().cast("array<string>")).alias("crf_columns_list")), ts)
+    shown = spark.createDataFrame([], "tablename string, row_ts timestamp, " + ", ".join(f"{c} string" for c in PERSON_COLUMNS))
+    for i, (name, rows) in enumerate(masked.items()):
+        written = spark.read.schema(rows.schema).parquet(f"{root}/tables/{i}")
+        shown = shown.unionByName(written.select(
+            F.lit(name).alias("tablename"), F.col(row_time[name]).alias("row_ts"), *(F.col(c).cast("string").alias(c) for c in PERSON_COLUMNS)))
+    clients = sized_broadcast(routed.select("tablename", "clientname").distinct())
+    return shown.join(clients, "tablename").select("tablename", "clientname", "row_ts", *PERSON_COLUMNS)
+
+
 def _entry_id_column(run_id: str):
     """Entry id of a catalog run's audit row: depends only on run, table and family."""
     return F.substring(F.sha2(F.concat_ws("\x1f", F.lit(run_id), F.col("tablename"), F.col("family")), 256), 1, 32)
@@ -147,10 +184,12 @@ _COMMIT_SCHEMA = StructType([StructField("tablename", StringType()), StructField
 
 
 def resume_catalog_run(spark: SparkSession, data_dir: str, run_id: str | None = None, run_ts=None,
-                       output_path: str | None = None, max_steps: int | None = None) -> DataFrame:
+                       output_path: str | None = None, max_steps: int | None = None,
+                       bindings: dict[str, str] = DATA_BINDINGS) -> DataFrame:
     """A catalog run that can stop anywhere and be rerun under the same ``run_id``.
 
-    Steps, in order: write each bound masked table (to a fresh attempt folder, then
+    The first attempt stores the audit rows it is going to log, so later changes of the
+    configuration do not alter them.  Steps, in order: write each bound masked table (to a fresh attempt folder, then
     record it in ``<run>/commits``), then append the audit rows not yet logged.
     A rerun skips committed tables and logged entries, so the end state equals one
     uninterrupted run.  ``max_steps`` stops after that many steps.  Returns the
@@ -166,7 +205,11 @@ def resume_catalog_run(spark: SparkSession, data_dir: str, run_id: str | None =
     ts = first_ts or run_timestamp(run_ts)
     audit_rows, rule_sets = _routed_audit_rows(spark, data_dir, ts)
     audit_rows = audit_rows.withColumn("entry_id", _entry_id_column(run_id))
-    routed = bounded_rows(audit_rows.select("tablename", "family", "run_order"))
+    planned = CommittedTable(spark, f"{root}/plan", audit_rows.schema)
+    if planned.commits().isEmpty():
+        planned.append(audit_rows, run_id)
+    audit_rows = planned.read()
+    routed = _bound_rows(audit_rows, bindings)
     steps = 0
 
     def budget_left() -> bool:
@@ -179,7 +222,7 @@ def resume_catalog_run(spark: SparkSession, data_dir: str, run_id: str | None =
             continue
         if not budget_left():
             break
-        masked = read_table(spark, data_dir, DATA_BINDINGS[table])
+        masked = read_table(spark, data_dir, bindings[table])
         for fam in fams:
             masked = rules.apply_rules_compat(masked, rules.family_rules(rule_sets, fam))
         attempt = f"{root}/tables/{table}/attempt={uuid.uuid4().hex}"

@@ -9,7 +9,9 @@ even when that value is NULL, and ``min(line_no)`` keeps the first position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -67,3 +69,34 @@ def catalog_conflicts(catalog: DataFrame) -> DataFrame:
         )
         .where(F.col("n_lines") >= 2)
     )
+
+
+# --------------------------------------------------------------------------- configuration files
+
+#: Stands for quoted empty text while reading, which Spark would otherwise turn into NULL.
+_EMPTY = "\x01"
+
+
+def read_key_values(spark: SparkSession, path: str) -> DataFrame:
+    """The first two columns of a header CSV file by position: ``name, value, line_no`` from 1.
+
+    Everything stays text as written; an empty field is NULL, two quotes are empty text.
+    """
+    lines = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+             .option("emptyValue", _EMPTY).csv(path))
+    name, value = (F.when(F.col(f"`{c}`") == _EMPTY, "").otherwise(F.col(f"`{c}`")) for c in lines.columns[:2])
+    # One task reads a multi-line file from its start, so its row numbers are the file's.
+    return lines.select(name.alias("name"), value.alias("value"), (F.monotonically_increasing_id() + 1).cast("int").alias("line_no"))
+
+
+def load_config_files(spark: SparkSession, catalog: str, rules: dict[str, str]) -> DataFrame:
+    """Catalog file and one rule file per family, last line winning.
+
+    Returns ``config`` ('catalog' or 'rules'), ``family`` (NULL for the catalog), ``name``,
+    ``value`` and ``first_line``.
+    """
+    files = [("catalog", None, catalog), *(("rules", family, path) for family, path in rules.items())]
+    loaded = [last_line_wins(read_key_values(spark, path), ["name"], "value").select(
+        F.lit(kind).alias("config"), F.lit(family).cast("string").alias("family"), "name", "value", "first_line")
+        for kind, family, path in files]
+    return reduce(DataFrame.unionByName, loaded)

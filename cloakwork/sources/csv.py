@@ -3,15 +3,14 @@
 Delivered person tables often arrive as CSV with padded header names.  Reading
 strips white space around column *names* only (values are left as they are) and
 refuses a file whose stripped names collide, since masking rules address columns
-by name.  Type inference costs one extra pass over the file; pass ``types`` for
-columns whose target type is known (inference picks the narrowest type that fits
-the values seen, e.g. ``int`` for a ``bigint`` column of small numbers).
+by name.  Columns given in ``types`` are read as that type, whatever their values look
+like, so text of digits keeps its leading zeros; only the others are inferred, which
+costs an extra pass over the file.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 #: Microsecond timestamps with zone, used for both writing and reading.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -34,21 +33,24 @@ def clean_headers(df: DataFrame) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, infer_schema: bool = True, sep: str = ",",
-             types: dict[str, str] | None = None) -> DataFrame:
-    """Read header CSV with inferred types and cleaned names; empty fields read as NULL.
+             types: dict[str, str] | None = None, multi_line: bool = True) -> DataFrame:
+    """Read header CSV with cleaned names; empty fields read as NULL.
 
-    ``types`` maps cleaned column names to Spark types applied after inference.
+    ``types`` maps cleaned column names to Spark types.  Other columns are inferred, or
+    text without ``infer_schema``.  With ``multi_line`` quoted values may hold line
+    breaks, but one task reads each file; turn it off for large files without them.
     """
-    df = (
-        spark.read.option("header", True).option("sep", sep).option("inferSchema", infer_schema)
-        .option("multiLine", True).option("escape", '"')
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .csv(path)
-    )
-    df = clean_headers(df)
-    if types:
-        df = df.withColumns({name: F.col(f"`{name}`").cast(t) for name, t in types.items() if name in df.columns})
-    return df
+    types = types or {}
+
+    def reader(infer: bool = False):
+        return (spark.read.option("header", True).option("sep", sep).option("inferSchema", infer)
+                .option("multiLine", multi_line).option("escape", '"').option("timestampFormat", TIMESTAMP_FORMAT))
+
+    df = clean_headers(reader().csv(path))
+    if infer_schema and set(df.columns) - set(types):
+        df = clean_headers(reader(infer=True).csv(path))
+    schema = ", ".join(f"`{f.name.replace('`', '``')}` {types.get(f.name, f.dataType.simpleString())}" for f in df.schema)
+    return reader().schema(schema).csv(path)
 
 
 def write_csv(df: DataFrame, path: str, header_pad: str = "") -> None:

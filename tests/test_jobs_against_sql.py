@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cloakwork.plans import analytics, audit, masking, pipeline, rules
+from cloakwork.plans import analytics, audit, masking, pipeline, releases, rules
 from tests.helpers import assert_matches_sql, plan_text
 
 CASES = [
@@ -33,6 +33,10 @@ CASES = [
     (audit.audit_previous_version, audit.AUDIT_PREVIOUS_VERSIONS_SQL),
     (audit.audit_summary, audit.AUDIT_LOG_SUMMARY_SQL),
     (audit.audit_version_diff, audit.AUDIT_CHANGES_BETWEEN_VERSIONS_10_AND_40_SQL),
+    (audit.audit_compaction, audit.RETIRED_AUDIT_GENERATIONS_SQL),
+    (releases.k_anonymous_release, releases.COARSENED_MEMBERS_SQL),
+    (releases.masked_test_subset, releases.CLAIMS_OF_CHOSEN_MEMBERS_SQL),
+    (releases.member_timeline_release, releases.MOVED_MEMBER_TIMELINES_SQL),
     (analytics.claims_latest_version, analytics.LATEST_CLAIM_VERSIONS_SQL),
     (analytics.late_claims_report, analytics.LATE_CLAIMS_BY_SERVICE_MONTH_SQL),
     (analytics.top_members_by_claims, analytics.TOP_TEN_MEMBERS_BY_CLAIMS_SQL),
