@@ -81,7 +81,8 @@ def shared_passages(docs: DataFrame, length: int = WINDOW) -> DataFrame:
     suffixes = retained_suffixes(docs, length)
     matched = suffixes.join(_in_two_documents(suffixes, "head"), "head").groupBy("doc_id").agg(F.collect_set("head").alias("heads"))
     runs = _alignments(docs.join(matched, "doc_id").select("doc_id", "text", "heads"), length)
-    shared = runs.join(_in_two_documents(runs, "content"), "content").select("doc_id", "place", "first_doc").distinct()
+    # Rows that share an id may repeat a place, which leaves the passages as they are.
+    shared = runs.join(_in_two_documents(runs, "content"), "content").select("doc_id", "place", "first_doc")
     in_text = Window.partitionBy("doc_id").orderBy("place")
     starts = F.coalesce(F.col("place") - F.lag("place").over(in_text) > length, F.lit(True))
     passages = shared.withColumn("starts", starts.cast("int")).withColumn("passage", F.sum("starts").over(in_text))
