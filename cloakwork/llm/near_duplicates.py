@@ -6,10 +6,11 @@
 2. Bands of four registers find candidates (a pair at the threshold shares at least one
    of 32 bands but for about one pair in 10**10; empty buckets borrow from full ones so
    that short texts band alike).  Each node is paired with the first node of its band,
-   never with all of them, so pairs grow with documents.
+   so pairs grow with documents.
 3. The share of equal registers, less what chance makes equal, estimates similarity.
-   Pairs well below the threshold go; connected components of the rest are families,
-   which hold every pair that could be linked.
+   Pairs well below the threshold go; connected components of the rest are families.
+   Where a band still holds several families, their members are compared with each other
+   too, so that families hold every pair that could be linked.
 4. Families are confirmed on full shingle sets.  Large ones are dealt into blocks, and
    every two blocks meet in one task that outputs only the links that join something new.
    Components of those links are the result.
@@ -37,6 +38,8 @@ CHANCE = 1 / 3 / 1024
 FAMILY = 0.5
 #: Most documents and shingles in a block of a family, roughly.
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 400_000
+#: Most nodes in a block of a band, roughly.
+BLOCK_NODES = 4000
 
 
 def shingle_sets(texts: pa.Array, length: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -119,6 +122,10 @@ def _sketches(docs: DataFrame) -> DataFrame:
                        "doc_id long, n_shingles long, k1 long, k2 long, registers binary, bands array<long>")
 
 
+def _tables(registers: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(registers), np.uint16).reshape(-1, REGISTERS)
+
+
 def _families(nodes: DataFrame) -> DataFrame:
     """``node, family``: nodes that may have a link, grouped so that linked ones are together."""
     rows = nodes.select("node", F.explode("bands").alias("band"))
@@ -128,12 +135,76 @@ def _families(nodes: DataFrame) -> DataFrame:
 
     def close(batches):
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in ("registers", "others"))
+            a, b = (_tables(batch.column(c).to_pylist()) for c in ("registers", "others"))
             yield batch.select(["a", "b"]).filter(pa.array(similarity(a, b) >= FAMILY))
 
     both = pairs.join(own, "node").join(own.toDF("first", "others"), "first")
-    near = map_batches(both.selectExpr("node a", "first b", "registers", "others"), close, "a long, b long")
-    return components(near).toDF("node", "family")
+    near = in_shared_folder(map_batches(both.selectExpr("node a", "first b", "registers", "others"), close, "a long, b long"), "near")
+    families = in_shared_folder(components(near).toDF("node", "family"), "families")
+    more = in_shared_folder(_near_across(nodes, families), "near")
+    return families if more.isEmpty() else components(near.union(more)).toDF("node", "family")
+
+
+def _near_in(registers: list[bytes], nodes: np.ndarray, families: np.ndarray, askers: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs that join all families with similar members; only pairs with an ``asker`` are sure to be compared."""
+    table, group, out = _tables(registers), np.unique(families, return_inverse=True)[1], []
+    small = group != np.bincount(group).argmax()  # of two families, one at least is not the largest
+    for i in np.flatnonzero(min(small, askers, key=np.sum)).tolist():
+        others = np.flatnonzero(group != group[i])
+        if not len(others):
+            break
+        near = others[similarity(table[others], table[i : i + 1]) >= FAMILY]
+        for g, j in zip(*np.unique(group[near], return_index=True)):
+            out.append((int(nodes[i]), int(nodes[near[j]])))
+            group[group == g] = group[i]
+    return out
+
+
+def _near_across(nodes: DataFrame, families: DataFrame) -> DataFrame:
+    """``a, b``: similar nodes of one band that ``families`` keeps apart, enough to join their families."""
+    rows = nodes.select("node", "bands").join(families, "node", "left").select(
+        "node", F.coalesce("family", "node").alias("family"), F.explode("bands").alias("band"))
+    # In a band of two, the first node has met the other.
+    mixed = rows.groupBy("band").agg(
+        F.count(F.lit(1)).alias("n"), F.min("family").alias("low"), F.max("family").alias("high")).where("n > 2 and low < high")
+    dealt = rows.join(mixed.selectExpr("band", f"int(ceil(n / {BLOCK_NODES})) blocks"), "band").selectExpr(
+        "band", "blocks", "int(pmod(xxhash64(node), blocks)) own", "node", "family")
+    members = dealt.join(nodes.select("node", "registers"), "node")
+
+    def near(askers, nodes, families, registers):
+        return _near_in(registers, np.array(nodes), np.array(families), askers)
+
+    return _where_blocks_meet(members.select("band", "blocks", "own", "node", "family", "registers"), near)
+
+
+def _where_blocks_meet(members: DataFrame, find) -> DataFrame:
+    """``a, b``: the pairs that ``find`` returns wherever two blocks of a group meet.
+
+    ``members`` begins with the group, its number of blocks and the member's own block.
+    ``find`` gets which rows are of the first block, and the values of each further column.
+    """
+    group, _, _, *rest = members.columns
+    met = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).selectExpr(
+        group, "least(own, other) i", "greatest(own, other) j", "own", *rest)
+
+    def meet(batches):
+        key, held = None, []
+
+        def pairs():
+            own, *values = zip(*held)
+            return find(np.array(own) == key[1], *values)
+
+        found = []
+        for batch in batches:
+            for *at, row in zip(*(batch.column(c).to_pylist() for c in (0, 1, 2)), zip(*(c.to_pylist() for c in batch.columns[3:]))):
+                if at != key:
+                    found += pairs() if len(held) > 1 else []
+                    key, held = at, []
+                held.append(row)
+        found += pairs() if len(held) > 1 else []
+        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    return map_batches(met.repartition(group, "i", "j").sortWithinPartitions(group, "i", "j"), meet, "a long, b long")
 
 
 def _links_in(sets: list[np.ndarray], nodes: np.ndarray, askers: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -175,29 +246,11 @@ def _links(docs: DataFrame, families: DataFrame, nodes: DataFrame, percent: int)
 
     whole = map_batches(docs.select("doc_id", "text").join(sized_broadcast(dealt), "doc_id").select(
         "doc_id", "text", "family", "blocks", "own"), sets, "node long, family long, blocks int, own int, shingles binary")
-    met = whole.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).selectExpr(
-        "family", "least(own, other) i", "greatest(own, other) j", "own", "node", "shingles")
 
-    def confirm(batches):
-        key, held = None, []
-
-        def links():
-            own, nodes, shingles = zip(*held)
-            askers = np.array(own) == key[1]
-            return _links_in([np.frombuffer(x, np.uint64) for x in shingles], np.array(nodes), askers, percent)
-
-        found = []
-        for batch in batches:
-            for *at, own, node, shingles in zip(*(batch.column(c).to_pylist() for c in batch.schema.names)):
-                if at != key:
-                    found += links() if len(held) > 1 else []
-                    key, held = at, []
-                held.append((own, node, shingles))
-        found += links() if len(held) > 1 else []
-        yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+    def links(askers, nodes, shingles):
+        return _links_in([np.frombuffer(x, np.uint64) for x in shingles], np.array(nodes), askers, percent)
 
-    sorted_blocks = met.repartition("family", "i", "j").sortWithinPartitions("family", "i", "j")
-    return map_batches(sorted_blocks, confirm, "a long, b long")
+    return _where_blocks_meet(whole.select("family", "blocks", "own", "node", "shingles"), links)
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:

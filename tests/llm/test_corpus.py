@@ -6,6 +6,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -101,6 +102,25 @@ def test_near_duplicates_equal_all_pairs(docs, texts, none):
     assert kept.columns == docs.columns and near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_families_hold_every_similar_pair_of_a_band(spark):
+    # Made-up documents of ten out of thirty shared passages; some have a near copy.
+    rng = random.Random(11)
+    shared = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(30)) for _ in range(30)]
+    mixes = [rng.sample(shared, 10) for _ in range(600)]
+    mixes += [x[:9] + [x[9] + " end"] for x in mixes[::20]]
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(mixes)], "doc_id long, text string")
+    nodes = near_duplicates._sketches(table).withColumnRenamed("doc_id", "node").cache()
+    family = {r.node: r.family for r in near_duplicates._families(nodes).collect()}
+    rows, bands = {r.node: r for r in nodes.collect()}, {}
+    for r in rows.values():
+        for band in r.bands:
+            bands.setdefault(band, []).append(r.node)
+    pairs = sorted({(a, b) for x in bands.values() for a in x for b in x if a < b})
+    left, right = (np.frombuffer(b"".join(rows[x[k]].registers for x in pairs), np.uint16).reshape(len(pairs), -1) for k in (0, 1))
+    near = [x for x, s in zip(pairs, near_duplicates.similarity(left, right)) if s >= near_duplicates.FAMILY]
+    assert len(near) > 30 and all(family.get(a, a) == family.get(b, b) for a, b in near)
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 40)] + [(3, 3), (None, 5)]
     got = components.components(spark.createDataFrame(edges, "a long, b long")).collect()
