@@ -3,8 +3,8 @@
 1. Each document's distinct shingle hashes are dealt to 128 buckets.  A bucket keeps of
    its least hash only the number of leading zeros and ten bits after them, two bytes in
    all.  Documents with equal shingle sets become one node.
-2. Bands of four registers find candidates (a pair at the threshold shares at least one
-   of 32 bands but for about one pair in 10**10; empty buckets borrow from full ones so
+2. Bands of four registers find candidates (a pair at 85 percent shares at least one of
+   32 bands but for about one pair in 10**10, at 80 percent one in 2 * 10**7; empty buckets borrow from full ones so
    that short texts band alike).  Each node is paired with the first node of its band,
    so pairs grow with documents.
 3. The share of equal registers, less what chance makes equal, estimates similarity.

@@ -4,7 +4,7 @@ Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame that is wri
 the next stage reads it, so a lost executor never costs more than one stage:
 
 1. ``toxicity`` drops documents that the toxicity grammar rejects.
-2. ``near_duplicates`` keeps one document of each group of near-duplicates.
+2. ``near_duplicates`` keeps one document of each group that shares 80 percent or more.
 3. ``decontamination`` drops documents that hold benchmark passages.
 4. ``personal_data`` replaces personal data in texts by tags.
 5. ``packing`` lays the remaining documents into training sequences.
@@ -32,7 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, percent=80)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

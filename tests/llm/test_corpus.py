@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cloakwork.llm import (
     components, decontamination, near_duplicates, packing, passages, personal_data, quality, suffixes, token_files, toxicity, url_filter,
 )
@@ -121,6 +122,13 @@ def test_families_hold_every_similar_pair_of_a_band(spark):
     assert len(near) > 30 and all(family.get(a, a) == family.get(b, b) for a, b in near)
 
 
+def test_pipeline_drops_documents_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(1004)]  # 1,000 shingles; the second text has 820 of them, the last 780 of the third's
+    table = spark.createDataFrame([(i, " ".join(words[:n])) for i, n in ((1, 1004), (2, 824))] + [
+        (3, " ".join(f"x{i}" for i in range(1004))), (4, " ".join(f"x{i}" for i in range(784)))], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_duplicates(spark, table, "").collect()) == [1, 3, 4]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 40)] + [(3, 3), (None, 5)]
     got = components.components(spark.createDataFrame(edges, "a long, b long")).collect()
