@@ -39,21 +39,59 @@ def address_of(url: Column) -> Column:
     return F.concat(host_of(url), path_of(url))
 
 
+def _without_dots(address: Column) -> Column:
+    """``address`` with the ``.`` and ``..`` steps of its path taken."""
+    steps = F.split(address, "/")  # the first is the host
+
+    def take(done: Column, step: Column) -> Column:
+        return F.when(step == ".", done).when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(
+            F.concat(done, F.array(step)))
+
+    taken = F.array_join(F.aggregate(F.slice(steps, 2, F.size(steps)), F.slice(steps, 1, 1), take), "/")
+    return F.when(address.rlike(r"/\.\.?(?:/|$)"), F.concat(taken, F.when(address.rlike(r"/\.\.?$"), "/").otherwise(""))).otherwise(address)
+
+
+def resolved(target: Column, host: Column, path: Column) -> Column:
+    """The address that a link to ``target`` leads to from ``host`` and ``path``; empty if it names no host, as ``mailto:`` does."""
+    start = F.regexp_extract(target, "^([^?#]*)", 1)
+    scheme = "^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//"
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, "(?s)^(.*/)", 1))
+    return _without_dots(
+        F.when(start.rlike(scheme), address_of(F.regexp_replace(start, scheme, "://")))
+        .when(start.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), "")
+        .when(start == "", F.concat(host, path))
+        .when(start.startswith("/"), F.concat(host, start))
+        .otherwise(F.concat(host, folder, start)))
+
+
+def _mirror_free(address: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(_without_dots(address), rf"^(?:{MIRROR_LABELS})\.", ""), "/+$", "")
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """``a, b``: addresses that pages give for themselves, from ``url`` and ``html``.
 
-    An address is linked with its mirror-free form, with the page's canonical link, and
-    with the target of its refresh tag.
+    An address is linked with the page's canonical link and with the target of its
+    refresh tag, which may be relative to the page or to its base tag.  All of them are
+    linked with their mirror-free forms.
     """
-    own = address_of(F.col("url"))
-    plain = F.regexp_replace(F.regexp_replace(own, rf"^(?:{MIRROR_LABELS})\.", ""), "/+$", "")
-    links = [plain]
-    for hint, tag in (("canonical", r"""(?i)<link\b[^>]*?\brel\s*=\s*["']?canonical\b[^>]*>"""),
-                      ("refresh", r"""(?i)<meta\b[^>]*?\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>""")):
+    def given(hint: str, tag: str) -> Column:
+        """What the first such tag of the page leads to; null without one."""
         found = F.regexp_extract("html", tag, 0)
-        target = address_of(F.regexp_extract(found, r"""(?i)(?:href\s*=|url\s*=)\s*["']?([^"'\s>]+)""", 1))
-        links.append(F.when(F.col("html").rlike(f"(?i){hint}") & (target != ""), target))
-    return pages.select(own.alias("a"), F.explode(F.array_compact(F.array(*links))).alias("b")).where("a != '' and a != b").distinct()
+        target = F.regexp_extract(found, r"""(?i)(?:href\s*=|url\s*=)\s*["']?([^"'\s>]+)""", 1)
+        return F.when(F.col("html").rlike(f"(?i){hint}") & (target != ""), target)
+
+    own = pages.select(
+        host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), given("<base", r"(?i)<base\b[^>]*>").alias("base"),
+        given("canonical", r"""(?i)<link\b[^>]*?\brel\s*=\s*["']?canonical\b[^>]*>""").alias("canonical"),
+        given("refresh", r"""(?i)<meta\b[^>]*?\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>""").alias("refresh")).where("host != ''")
+    own = own.withColumn("base", F.coalesce(resolved(F.col("base"), F.col("host"), F.col("path")), F.lit("")))
+    own = own.withColumn("base", F.when(F.col("base") == "", F.concat("host", "path")).otherwise(F.col("base")))
+    base = (F.regexp_extract("base", "(?s)^([^/]*)", 1), F.regexp_extract("base", "(?s)^[^/]*(.*)", 1))
+    named = own.select(F.concat("host", "path").alias("a"), F.explode(F.array_compact(F.array(
+        F.concat("host", "path"), *(resolved(F.col(c), *base) for c in ("canonical", "refresh"))))).alias("b")).where("b != ''").distinct()
+    plain = named.select(F.col("b").alias("a"), _mirror_free(F.col("b")).alias("b"))
+    return named.union(plain).where("a != b").distinct()
 
 
 def fitting_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:

@@ -218,6 +218,22 @@ def test_url_rules_and_aliases(spark):
         8: ("copy.org", "/y", None, "allow"), 9: ("bad.net", "", None, "allow")}
 
 
+def test_alias_targets_are_resolved_like_links(spark):
+    rules = spark.createDataFrame([("bad.net", "/", "block"), ("site.org", "/no/", "block")], "host string, path string, verdict string")
+    canonical = lambda target, more="": f'{more}<link rel="canonical" href="{target}">'
+    pages = [(1, "http://site.org/a/1", canonical("/no/1")), (2, "http://site.org/a/b/2", canonical("../../no/2?x=http://y/")),
+             (3, "http://copy.org/3", canonical("//bad.net/3")), (4, "http://site.org/no/4", '<meta http-equiv="refresh" content="0; url=/new">'),
+             (5, "http://site.org/new", None), (6, "http://copy.org/6", canonical("HTTP://www.bad.org/a/")), (7, "http://bad.org/a", canonical("//bad.net/7")),
+             (8, "http://copy.org/8", canonical("8", '<base href="//bad.net/x/">')), (9, "http://copy.org/no/9", canonical("mailto:a")),
+             (10, "http://site.org", canonical("no/10")), (11, "http://copy.org/11?q", canonical("#top")), (12, None, canonical("/no/1")),
+             (13, "http://site.org/x/../new", None)]
+    got = url_filter.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == {1, 2, 3, 4, 5, 6, 7, 8, 10, 13}
+    links = {(r.a, r.b) for r in url_filter.alias_links(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert ("site.org/a/b/2", "site.org/no/2") in links and ("www.bad.org/a/", "bad.org/a") in links
+    assert not any(a.startswith(("/", "copy.org/no", "copy.org/11")) for a, _ in links)
+
+
 def test_quality_signs_and_held_out_labels(spark, docs, texts, data_root):
     empty = spark.createDataFrame([], "doc_id long, quality int")
     for r in quality.judge_quality(docs, empty).collect():
