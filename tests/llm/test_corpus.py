@@ -198,6 +198,12 @@ def test_personal_data_matches_plain_search(spark, none):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+def test_long_runs_of_numbers_are_one_match(spark):
+    text = "1 " * 2001 + "4111 1111 1111 1111"  # a made-up card number at the end of a row of numbers
+    table = spark.createDataFrame([(1, text), (2, text[-19:])], "doc_id long, text string")
+    assert {r.doc_id: len(r.card) for r in personal_data.find_personal_data(table).collect()} == {1: 0, 2: 1}
+
+
 def _valid(kind: str, value: str) -> bool:
     digits = [int(x) for x in re.sub("[^0-9]", "", value)]
     if kind == "card":
