@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakwork.llm import (
-    decontamination, near_duplicates, packing, passages, personal_data, quality, suffixes, token_files, toxicity, url_filter,
+    alignment, decontamination, importance, main_text, near_duplicates, packing, passages, personal_data, quality, suffixes,
+    token_files, toxicity, url_filter,
 )
 from cloakwork.llm.tokens import tokenizer_file
 from cloakwork.sources.tables import read_table
@@ -89,3 +90,20 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *(F.size(kind).cast("long").alias(f"n_{kind}") for kind in personal_data.PATTERNS),
         F.sha2(F.array_join(fixed, ","), 256).alias("base_sha256"),
         F.array_join(F.concat(fixed, written("credential")), ",").alias("spans"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without menus, notices, adverts and reader comments."""
+    return main_text.extract_main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_like_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble the benchmark's."""
+    drawn = importance.draw_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, and how usual each link is."""
+    return alignment.align_documents(
+        read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
