@@ -80,11 +80,11 @@ class Aligner:
         self.n_b = len(self.b_bytes)
         self.a_size, self.b_size = (np.array([len(x) for x in tokens]) for tokens in (self.a_bytes, self.b_bytes))
 
-    def align(self, chunks: list[bytes]) -> dict[str, np.ndarray]:
+    def align(self, chunks: list[bytes], write_groups: bool = False) -> dict[str, np.ndarray]:
         """What is known about each chunk (a space and the text after it), one row per chunk.
 
         ``good`` is false where a vocabulary does not give the bytes back; such chunks have no
-        tokens.  ``pairs`` and ``groups`` are pools; rows hold the end of their part.
+        tokens.  ``pairs`` and, if wanted, ``groups`` are pools; rows hold the end of their part.
         """
         texts = [chunk.decode() for chunk in chunks]
         a = [x.ids for x in self.a.encode_batch_fast(texts, add_special_tokens=False)]
@@ -99,17 +99,19 @@ class Aligner:
         in_a, in_b = np.searchsorted(a_end, cuts), np.searchsorted(b_end, cuts)
         both = (a_end[in_a] == cuts) & (b_end[in_b] == cuts)
         edge = np.append(0, a_end)[np.cumsum(n_a)]  # the byte after each chunk
-        links_end, groups_end = np.searchsorted(cuts, edge, side="right"), np.searchsorted(cuts[both], edge, side="right")
-
+        links_end = np.searchsorted(cuts, edge, side="right")
+        found = {"good": good, "pairs_end": links_end, "pairs": a_ids[in_a] * self.n_b + b_ids[in_b]}
+        if not write_groups:
+            return found
+        groups_end = np.searchsorted(cuts[both], edge, side="right")
         a_text, b_text = list(map(str, a_ids.tolist())), list(map(str, b_ids.tolist()))
         parts, i, j = [], 0, 0
         for i_next, j_next in zip((in_a[both] + 1).tolist(), (in_b[both] + 1).tolist()):
             parts.append(f"{','.join(a_text[i:i_next])}|{','.join(b_text[j:j_next])};")
             i, j = i_next, j_next
         written = np.append(0, np.cumsum([len(x) for x in parts])).astype(np.int64)
-        return {
-            "good": good, "n_a": n_a, "n_b": n_b, "n_groups": np.diff(groups_end, prepend=0), "n_links": np.diff(links_end, prepend=0),
-            "pairs_end": links_end, "pairs": a_ids[in_a] * self.n_b + b_ids[in_b],
+        return found | {
+            "n_a": n_a, "n_b": n_b, "n_groups": np.diff(groups_end, prepend=0), "n_links": np.diff(links_end, prepend=0),
             "groups_end": written[groups_end], "groups": np.frombuffer("".join(parts).encode(), dtype=np.uint8)}
 
 
@@ -181,6 +183,17 @@ class _Known:
         return self.columns[pool][np.repeat(begin - stop + size, size) + np.arange(stop[-1] if len(stop) else 0)], size
 
 
+_LATEST: dict[tuple, _Known] = {}
+
+
+def _known_chunks(purpose: tuple, learn) -> _Known:
+    """What this process knows for ``purpose``; it serves later tasks until another purpose comes up."""
+    if purpose not in _LATEST:
+        _LATEST.clear()
+        _LATEST[purpose] = _Known(learn)
+    return _LATEST[purpose]
+
+
 def _good_texts(known: _Known, rows: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Whether both vocabularies give every chunk of a text back."""
     bad = np.append(0, np.cumsum(~known.columns["good"][rows])) if len(rows) else np.zeros(1, dtype=np.int64)
@@ -197,7 +210,7 @@ def pair_counts(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
 
     def count(batches):
         aligner = _aligner(byte_level, pieces)
-        known, parts = _Known(aligner.align), [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        known, parts = _known_chunks((byte_level, pieces), aligner.align), [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
         for batch in small_batches(batches):
             data, start, end, first = chunks_of(batch.column("text"), aligner.by_chunk)
             if not len(start):
@@ -397,7 +410,7 @@ def align_documents(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
         aligner = _aligner(byte_level, pieces)
 
         def learn(chunks: list[bytes]) -> dict[str, np.ndarray]:
-            found = aligner.align(chunks)
+            found = aligner.align(chunks, write_groups=True)
             pair, end = found.pop("pairs"), found.pop("pairs_end")
             count = np.zeros(len(pair), dtype=np.int64)
             for s in np.unique(pair % n_slices).tolist():
@@ -407,7 +420,7 @@ def align_documents(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
             sums = (np.append(0, np.cumsum(x))[end] for x in (count == best[pair // aligner.n_b], count))
             return found | {name: np.diff(x, prepend=0) for name, x in zip(("n_best", "count_sum"), sums)}
 
-        known, names = _Known(learn), ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+        known, names = _known_chunks(tuple(files.values()), learn), ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
         for batch in small_batches(batches):
             data, start, end, first = chunks_of(batch.column("text"), aligner.by_chunk)
             sums, digests = np.zeros((len(names), batch.num_rows), dtype=np.int64), [""] * batch.num_rows
