@@ -280,13 +280,22 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
 def drop_near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, all columns kept.
 
-    Of rows that share an id, one stays.
+    Rows that share an id or have none are told apart by their texts, so that merged
+    sources with their own numbering lose only real copies.  Null and blank texts stay; of
+    rows with equal id and text, one stays.
     """
-    ids = near_duplicates(docs, percent).groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
-    ids = in_shared_folder(ids.where("doc_id is not null and (n > 1 or not kept)"), "duplicates")
-    gone, repeated = ids.where("not kept").select("doc_id"), ids.where("kept").select("doc_id")
-    kept = docs.join(sized_broadcast(gone), "doc_id", "left_anti").select(docs.columns)
+    key = F.xxhash64(F.col("doc_id"), F.coalesce("text", F.lit("")))
+    texts = docs.select("doc_id", key.alias("key")).groupBy("doc_id").agg(F.min("key").alias("low"), F.max("key").alias("high"))
+    unclear = in_shared_folder(texts.where("doc_id is null or low != high").select(F.col("doc_id").alias("_shared"), F.lit(True).alias("_unclear")), "unclear")
+    own = F.when(F.col("_unclear"), -1 - F.shiftrightunsigned(key, 1)).otherwise(F.col("doc_id"))  # ids of their own, below all others
+    docs_by_own = docs.join(sized_broadcast(unclear), F.col("doc_id").eqNullSafe(F.col("_shared")), "left").withColumn("_own", own)
+
+    found = near_duplicates(docs_by_own.select(F.col("_own").alias("doc_id"), "text"), percent)
+    ids = found.groupBy(F.col("doc_id").alias("_own")).agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+    ids = in_shared_folder(ids.where("n > 1 or not kept"), "duplicates")
+    gone, repeated = ids.where("not kept").select("_own"), ids.where("kept").select("_own")
+    kept = docs_by_own.join(sized_broadcast(gone), "_own", "left_anti")
     if repeated.isEmpty():
-        return kept
-    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionAll(again.select(docs.columns))
+        return kept.select(docs.columns)
+    again = kept.join(repeated, "_own", "left_semi").dropDuplicates(["_own"])
+    return kept.join(repeated, "_own", "left_anti").select(docs.columns).unionAll(again.select(docs.columns))

@@ -40,6 +40,8 @@ SLICE_CELLS = 1 << 18
 def markers(w: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first word and marker of every window."""
     hashes, at = sequence_hashes(w, window)
+    if not len(at):  # blank or short texts only
+        return hashes, at, hashes
     runs, start = sequence_hashes(w, min(MARKER_WORDS, window))
     least = np.full(len(w.hash), np.iinfo(np.uint64).max, dtype=np.uint64)
     least[start] = runs

@@ -65,7 +65,8 @@ def resolved(target: Column, host: Column, path: Column) -> Column:
 
 
 def _mirror_free(address: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(_without_dots(address), rf"^(?:{MIRROR_LABELS})\.", ""), "/+$", "")
+    """``address`` without a mirror label and closing slashes; a label that is the site's own name, as in ``m.de``, stays."""
+    return F.regexp_replace(F.regexp_replace(_without_dots(address), rf"^(?:{MIRROR_LABELS})\.(?=[^/.]+\.[^/.])", ""), "/+$", "")
 
 
 def alias_links(pages: DataFrame) -> DataFrame:

@@ -129,6 +129,28 @@ def test_pipeline_drops_documents_that_share_four_fifths(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.drop_duplicates(spark, table, "").collect()) == [1, 3, 4]
 
 
+def test_rows_that_share_an_id_lose_only_copies(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(1, a), (1, b), (1, b), (2, b), (None, c), (None, c + " end"), (None, None), (3, ""), (3, " "), (4, a)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    texts = sorted((r.text or "").split(" ")[0] for r in kept)
+    assert texts == ["", "", "", "a0", "b0", "c0"]
+
+
+def test_batches_of_blank_texts(spark, docs):
+    blank = spark.createDataFrame([(10_000 + i, t, "s", None) for i, t in enumerate([None, "", " \n", "few words"])], DOCS).coalesce(1)
+    for find in (passages.drop_repeated_passages, suffixes.shared_passages):
+        assert find(blank).where("n_words > 2").count() == 0
+        assert find(docs.unionAll(blank)).where("doc_id < 10000").count() == find(docs).count()
+
+
+def test_sites_named_like_mirrors_stay_apart(spark):
+    rules = spark.createDataFrame([("m.de", "/", "block")], "host string, path string, verdict string")
+    pages = [(i, f"http://{host}/x", None) for i, host in enumerate(["m.de", "mobile.de", "amp.de", "www.m.de", "de"])]
+    got = url_filter.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == {0, 3}
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 40)] + [(3, 3), (None, 5)]
     got = components.components(spark.createDataFrame(edges, "a long, b long")).collect()
