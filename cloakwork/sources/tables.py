@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cloakwork.session import new_run_dir
+
 #: Largest configuration table (catalog, rule set, dictionary) accepted.
 CONFIG_MAX_ROWS = 100_000
 
@@ -60,6 +62,18 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         raise
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it back.
+
+    An aggregate that is joined to its own input on the grouping key would tie the join to
+    the aggregate's partitioning; read from files, it leaves Spark free to broadcast it or
+    to split a hot key.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def with_files(df: DataFrame) -> DataFrame:
     """Add the file of each row and its size in bytes (``_file, _bytes``); NULL for rows that no file holds."""
     if df.inputFiles():
