@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloakwork.functions import masks, text
+from cloakwork.functions import formats, masks, text
 from cloakwork.operators import reshape
 from cloakwork.operators.rules import substitute_from_table
 from cloakwork.plans.sql_parts import hmac_sql, shift_sql
@@ -93,6 +93,13 @@ def mask_swap(spark: SparkSession, data_dir: str, seed: int = 20240101) -> DataF
     return reshape.swap_values(distinct_records, "firstname", MEMBER_KEY, seed)
 
 
+def mask_keep_format(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY) -> DataFrame:
+    """Phone and insurance numbers as keyed ones of the same format, and turned back with the key alone."""
+    masked = read_table(spark, data_dir, "member_history").select(
+        "member_id", "record_ts", *(formats.mask_digits(F.col(c), key).alias(f"{c}_masked") for c in ("phone", "sin")))
+    return masked.select("*", *(formats.restore_digits(F.col(f"{c}_masked"), key).alias(f"{c}_restored") for c in ("phone", "sin")))
+
+
 def mask_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phone numbers, e-mail and IP addresses (and other identifiers) inside claim notes replaced by tags."""
     claims = read_table(spark, data_dir, "claim_history").select(*CLAIM_KEY, "notes")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloakwork.operators import claims, releases
+from cloakwork.operators import claims, releases, synthetic
 from cloakwork.plans.pipeline import DEFAULT_KEY, member_latest_masked
 from cloakwork.plans.rules import apply_rules_strict
 from cloakwork.plans.sql_parts import LATEST_CLAIMS_CTE, LATEST_MEMBERS_CTE, hmac_sql
@@ -69,6 +69,11 @@ def member_timeline_release(spark: SparkSession, data_dir: str, key: str = DEFAU
     return releases.moved_timelines(events, key, date_key)
 
 
+def synthetic_members(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 1) -> DataFrame:
+    """Invented members, as many as there are real ones, that follow the latest records' distributions."""
+    return synthetic.invent_people(claims.latest_members(read_table(spark, data_dir, "member_history")), k, seed)
+
+
 # --------------------------------------------------------------------------- reference SQL (DuckDB)
 
 CLAIMS_OF_CHOSEN_MEMBERS_SQL = f"""
