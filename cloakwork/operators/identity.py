@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cloakwork.sources.tables import stored
+
 EMAIL_PATTERN = r"^[^@]+@[^@]*\.[^@]*$"
 
 
@@ -60,7 +62,8 @@ def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
     edges = edges.select("node", "link").checkpoint(eager=True)
     while True:
-        link_min = edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("link_label"))
+        # Stored, so that the join with the edges can split a link that many members share.
+        link_min = stored(edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("link_label")), "link-labels")
         node_min = edges.join(link_min, "link").groupBy("node").agg(F.min("link_label").alias("via_link"))
         stepped = labels.join(node_min, "node", "left").select(
             "node", F.least("label", F.coalesce("via_link", "label")).alias("label"))

@@ -31,13 +31,12 @@ def _running(group: str | None, order: list[str]) -> Column:
     return F.coalesce(F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
-def _salaries(people: DataFrame, k: int, seed: int) -> DataFrame:
+def _salaries(counts: DataFrame, k: int, seed: int) -> DataFrame:
     """``dept, total, bands``: how often each band is drawn, up to which number, and the values to draw from."""
     low, width = salary_band(F.col("salary"))
-    bands = people.groupBy("dept", low.alias("low"), width.alias("width")).agg(F.count(F.lit(1)).alias("n"))
+    bands = counts.groupBy("dept", low.alias("low"), width.alias("width")).agg(F.sum("n").alias("n"))
     tried = F.transform(F.sequence(F.lit(1), F.lit(CANDIDATES)), lambda i: F.col("low") + F.pmod(F.xxhash64(F.lit(seed), "dept", "low", i), F.col("width")))
-    rare = people.where("salary is not null").groupBy("gender", "dept", "salary").count().where(F.col("count") < k)
-    rare = rare.select(F.col("dept").alias("rare_dept"), F.col("salary").alias("rare_salary")).distinct()
+    rare = counts.where(F.col("salary").isNotNull() & (F.col("n") < k)).select(F.col("dept").alias("rare_dept"), F.col("salary").alias("rare_salary")).distinct()
     values = bands.where("low is not null").withColumn("value", F.explode(F.array_distinct(tried))).join(
         rare, F.col("dept").eqNullSafe(F.col("rare_dept")) & (F.col("value") == F.col("rare_salary")), "left_anti")
     usable = values.groupBy("dept", "low", "width", "n").agg(F.array_sort(F.collect_set("value")).alias("choice")).unionByName(
@@ -53,7 +52,8 @@ def invent_people(people: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
     for the rare ones; salaries follow the person's department, NULLs included.  The same
     seed and counts give the same rows.  Without a pair that ``k`` people share there are none.
     """
-    pairs = people.groupBy("gender", "dept").agg(F.count(F.lit(1)).alias("real"))
+    counts = stored(people.groupBy("gender", "dept", "salary").agg(F.count(F.lit(1)).alias("n")), "people-counts")
+    pairs = counts.groupBy("gender", "dept").agg(F.sum("n").alias("real"))
     totals = pairs.agg(F.coalesce(F.sum("real"), F.lit(0)), F.coalesce(F.sum(F.when(F.col("real") >= k, F.col("real"))), F.lit(0))).first()
     everyone, kept = totals
     spark = people.sparkSession
@@ -65,7 +65,7 @@ def invent_people(people: DataFrame, k: int = 5, seed: int = 1) -> DataFrame:
     runs = shared.withColumn("before", before).select(
         "gender", "dept", F.expr(f"before * {everyone} div {kept}").alias("first"), F.expr(f"(before + n) * {everyone} div {kept}").alias("end"))
     runs = stored(runs, "invented-pairs")
-    salaries = stored(_salaries(people, k, seed), "invented-salaries").withColumnRenamed("dept", "of")
+    salaries = stored(_salaries(counts, k, seed), "invented-salaries").withColumnRenamed("dept", "of")
     blocks = runs.join(salaries, F.col("dept").eqNullSafe(F.col("of")), "left").where("end > first").withColumn(
         "block", F.explode(F.expr(f"sequence(first div {BLOCK}, (end - 1) div {BLOCK})")))
 

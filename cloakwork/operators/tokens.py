@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloakwork.functions import masks
-from cloakwork.sources.tables import sized_broadcast
+from cloakwork.sources.tables import sized_broadcast, stored
 
 
 def token_vault(id_columns: list[DataFrame], key: str) -> DataFrame:
@@ -37,14 +37,16 @@ def leak_scan(masked: DataFrame, clear: DataFrame, columns: list[str]) -> DataFr
 
     Both sides are unpivoted to ``(column_name, value)``; the masked side is counted
     per distinct value *before* the join, so repeated values (hot keys) cost one row.
+    Clear values are read only for columns that still have masked values.
     """
-    def long(df: DataFrame) -> DataFrame:
+    def long(df: DataFrame, columns: list[str]) -> DataFrame:
         cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
                           for c in columns])
         return df.select(F.explode(cells).alias("cell")).select("cell.*").where(F.col("value").isNotNull())
 
-    masked_counts = long(masked).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
-    clear_values = long(clear).distinct().withColumn("_seen", F.lit(True))
+    masked_counts = stored(long(masked, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n")), "masked-values")
+    filled = {r.column_name for r in masked_counts.select("column_name").distinct().collect()}  # some of ``columns``
+    clear_values = long(clear, [c for c in columns if c in filled] or columns[:1]).distinct().withColumn("_seen", F.lit(True))
     checked = masked_counts.join(clear_values, ["column_name", "value"], "left")
     totals = checked.groupBy("column_name").agg(
         F.sum("_n").cast("bigint").alias("masked_cells"),

@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -28,7 +28,7 @@ from cloakwork.plans.sql_parts import (CATALOG_CTE, LATEST_MEMBERS_CTE, hmac_sql
                                        strict_claims_sql)
 from cloakwork.session import new_run_dir, work_root
 from cloakwork.sources import config
-from cloakwork.sources.tables import CommittedTable, bounded_rows, read_parquet_or_empty, read_table, sized_broadcast
+from cloakwork.sources.tables import CommittedTable, bounded_rows, read_parquet_or_empty, read_table, sized_broadcast, write_together
 
 #: Catalog names whose data is present, and the table holding it.
 DATA_BINDINGS = {"mbr_History": "member_history", "clm_History": "claim_history"}
@@ -75,12 +75,13 @@ def deidentify_catalog_run(spark: SparkSession, data_dir: str, run_ts=None, outp
     ts = run_timestamp(run_ts)
     root = output_path or new_run_dir(spark, "catalog-run")
     audit_rows, rule_sets = _routed_audit_rows(spark, data_dir, ts)
-    routed = _bound_rows(audit_rows, bindings)
+    routed, writes = _bound_rows(audit_rows, bindings), {}
     for table, fams in _bound_plan(routed).items():
         masked = read_table(spark, data_dir, bindings[table])
         for fam in fams:
             masked = rules.apply_rules_compat(masked, rules.family_rules(rule_sets, fam))
-        masked.write.mode("errorifexists").parquet(f"{root}/tables/{table}")
+        writes[f"{root}/tables/{table}"] = masked
+    write_together(writes)
     result = audit_rows.drop("run_order")
     audit.AuditStore(spark, f"{root}/audit").append(AUDIT_LOG, result, ts)
     return result
@@ -120,14 +121,14 @@ def deidentify_catalog_strict(spark: SparkSession, data_dir: str, run_ts=None, k
     spark.createDataFrame(problems, "family string, line_no int, field_name string, status string") \
         .write.mode("errorifexists").parquet(f"{root}/problems")
     field_rules = read_table(spark, data_dir, "field_rules")
-    status = {}
+    status, writes = {}, {}
     for table, fams in _bound_plan(routed).items():
         ok = all(valid[f] for f in fams)
         status[table] = "written" if ok else "rejected"
         if ok:  # every family was checked before this first write
             lines = rules.merge_rule_lines([rules.family_lines(field_rules, fam) for fam in fams])
-            masked = rules.apply_rules_strict(read_table(spark, data_dir, bindings[table]), lines, key)
-            masked.write.mode("errorifexists").parquet(f"{root}/tables/{table}")
+            writes[f"{root}/tables/{table}"] = rules.apply_rules_strict(read_table(spark, data_dir, bindings[table]), lines, key)
+    write_together(writes)
     labels = spark.createDataFrame(list(status.items()), "tablename string, status string")
     result = audit_rows.join(labels, "tablename", "left").select(
         "clientname", "tablename", "family",
@@ -161,8 +162,8 @@ def deidentify_chosen_tables(catalog: DataFrame, field_rules: DataFrame, familie
     masked = {
         name: rules.apply_rules_strict(tables[name], rules.merge_rule_lines([rules.family_lines(field_rules, f) for f in reached]), key)
         for name, reached in plan.items()}
-    for i, (name, rows) in enumerate(masked.items()):  # a catalog name need not be a valid folder name
-        rows.write.parquet(f"{root}/tables/{i}")
+    # A catalog name need not be a valid folder name.
+    write_together({f"{root}/tables/{i}": rows for i, rows in enumerate(masked.values())})
     columns = routing.family_columns(config.load_rule_sets(field_rules))
     audit.AuditStore(spark, f"{root}/audit").append(AUDIT_LOG, routed.join(columns, "family", "left").select(
         "clientname", "tablename", F.coalesce("crf_columns_list", F.array().cast("array<string>")).alias("crf_columns_list")), ts)
@@ -308,24 +309,24 @@ def mask_claims_incremental(spark: SparkSession, data_dir: str, key: str = DEFAU
     schema = rules.apply_rules_strict(data, lines, key).schema
     masked_table = CommittedTable(spark, path, schema, "high_water bigint")
     high_water = masked_table.commits().agg(F.max("high_water")).first()[0]
-    commits = 0
-    while max_commits is None or commits < max_commits:
-        pending = data.select("batch_id").distinct()
-        if high_water is not None:
-            pending = pending.where(F.col("batch_id") > F.lit(high_water))
-        # The commit's last batch: only this one number reaches the driver.
-        cut = pending.orderBy("batch_id").limit(batches_per_commit).agg(F.max("batch_id")).first()[0]
-        if cut is None:
-            break
+    for cut in _commit_cuts(data, high_water, batches_per_commit)[:max_commits]:
         chunk = data.where(F.col("batch_id") <= F.lit(cut))
         if high_water is not None:
             chunk = chunk.where(F.col("batch_id") > F.lit(high_water))
         masked_table.append(rules.apply_rules_strict(chunk, lines, key), cut)
         high_water = cut
-        commits += 1
     return masked_table.read()
 
 
+def _commit_cuts(data: DataFrame, high_water: int | None, batches_per_commit: int) -> list[int]:
+    """The last batch of every commit still to come, from one scan of the batch numbers."""
+    pending = data.select("batch_id").distinct()
+    if high_water is not None:
+        pending = pending.where(F.col("batch_id") > F.lit(high_water))
+    numbered = pending.withColumn("commit", F.floor((F.row_number().over(Window.orderBy("batch_id")) - 1) / batches_per_commit))
+    return [r.cut for r in numbered.groupBy("commit").agg(F.max("batch_id").alias("cut")).orderBy("cut").collect()]
+
+
 # --------------------------------------------------------------------------- latest masked members
 
 MEMBER_COLUMNS = ["member_token", "record_ts", "gender", "dept", "salary", "email", "phone", "ipaddress"]

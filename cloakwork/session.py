@@ -64,6 +64,7 @@ def cluster_settings(shuffle_partitions: int = 4000, partition_bytes: str = "256
       small measured side into broadcasts, and splits skewed join partitions
       (one key holding a large share of the rows).
     * Scans are split into ``partition_bytes`` input partitions.
+    * Jobs that write several tables at a time share the cluster fairly.
     * Streaming state (de-duplication keys, per-claim current versions, daily
       totals) lives in RocksDB, off the JVM heap.
     * HMAC pads are redacted wherever plans are printed.
@@ -78,6 +79,7 @@ def cluster_settings(shuffle_partitions: int = 4000, partition_bytes: str = "256
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.files.maxPartitionBytes": partition_bytes,
+        "spark.scheduler.mode": "FAIR",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.sql.session.timeZone": "UTC",

@@ -13,7 +13,9 @@ Two guards keep small-table shortcuts honest at any scale:
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -74,6 +76,23 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_together(tables: dict[str, DataFrame], at_most: int = 4) -> None:
+    """Write each DataFrame to the path that names it, ``at_most`` at a time.
+
+    Every write is a Spark job of its own in a scheduler pool of its own, so with
+    ``spark.scheduler.mode=FAIR`` small tables finish while a large one is still being
+    written.  If writes fail, the first error is raised once all others have ended.
+    """
+    def write(path: str, df: DataFrame) -> None:
+        df.sparkSession.sparkContext.setLocalProperty("spark.scheduler.pool", f"write-{path}")
+        df.write.mode("errorifexists").parquet(path)
+
+    with ThreadPoolExecutor(at_most) as pool:
+        jobs = [pool.submit(inheritable_thread_target(df.sparkSession)(write), path, df) for path, df in tables.items()]
+    for job in jobs:
+        job.result()
+
+
 def with_files(df: DataFrame) -> DataFrame:
     """Add the file of each row and its size in bytes (``_file, _bytes``); NULL for rows that no file holds."""
     if df.inputFiles():
