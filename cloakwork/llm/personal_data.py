@@ -4,7 +4,8 @@ Fixed formats (e-mail, IP address, payment card, phone number) are found by patt
 check.  Credentials have no format of their own, so they are bootstrapped:
 
 1. Mentions are words of eight or more characters with a digit.  Each has a left context
-   (the word before it and any ``=`` or ``:``) and a shape (kind of characters, length).
+   (the word before it and any ``=`` or ``:``, within 40 characters) and a shape (kind of
+   characters, length).
 2. Some mentions are seeds: values assigned to a name such as ``password``, and access
    keys with a known prefix.
 3. Contexts and shapes form a graph, weighted by mentions.  In turns, a context scores the
@@ -13,6 +14,8 @@ check.  Credentials have no format of their own, so they are bootstrapped:
    name they stand behind.
 
 Everything is DataFrame expressions.  Text is read once; the graph holds counts only.
+Arrays of matches are worked on in blocks, so that very long texts take little more than
+their share of time.
 """
 
 from __future__ import annotations
@@ -38,9 +41,23 @@ TURNS, TRUSTED = 3, 0.8
 #: Mentions that a context or shape needs before it can be trusted for more than its seeds.
 SUPPORT = 5
 
+#: Matches of a text that are worked on at a time.
+BLOCK = 64
+
 _SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
+def _let(value: Column, body) -> Column:
+    """``body`` of a value that is computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of at most ``BLOCK`` items; one empty array at least."""
+    last = F.floor((F.greatest(F.size(items), F.lit(1)) - 1) / BLOCK).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * BLOCK + 1, BLOCK))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """Every match with its place in code points and the end of the text before it."""
     parts = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1),
@@ -53,7 +70,31 @@ def _matches(text: Column, pattern: str) -> Column:
         return F.struct(end.alias("at"), F.when(part["match"].isNull(), state["spans"]).otherwise(
             F.concat(state["spans"], F.array(span))).alias("spans"))
 
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")), add, lambda state: state["spans"])
+    def spans_in(block: Column) -> Column:
+        """The length of a block's text, and its matches as if the text began there."""
+        return F.aggregate(block, F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans")), add)
+
+    def next_start(starts: Column, block: Column) -> Column:
+        return F.concat(starts, F.array(F.element_at(starts, -1) + block["at"]))
+
+    def moved(block: Column, start: Column) -> Column:
+        return F.transform(F.coalesce(block["spans"], F.array().cast(_SPANS)), lambda s: F.struct(
+            (s["start"] + start).alias("start"), (s["end"] + start).alias("end"), s["value"].alias("value"), s["before"].alias("before")))
+
+    return _let(_let(parts, lambda p: F.transform(_blocks(p), spans_in)), lambda blocks: F.flatten(
+        F.zip_with(blocks, F.aggregate(blocks, F.array(F.lit(0)), next_start), moved)))
+
+
+def _apart_from(spans: Column, known: Column) -> Column:
+    """The spans that no ``known`` span overlaps."""
+    def overlaps(a: Column, start: Column, end: Column) -> Column:
+        return (a["start"] < end) & (start < a["end"])
+
+    def apart(block: Column) -> Column:
+        near = F.filter(known, lambda k: overlaps(k, block[0]["start"], F.element_at(block, -1)["end"]))
+        return _let(near, lambda near: F.filter(block, lambda m: ~F.exists(near, lambda k: overlaps(k, m["start"], m["end"]))))
+
+    return F.when(F.size(known) == 0, spans).when(F.size(spans) == 0, spans).otherwise(F.flatten(F.transform(_blocks(spans), apart)))
 
 
 def _digits(value: Column) -> Column:
@@ -131,9 +172,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     rows = in_shared_folder(docs.select(
         "doc_id", F.xxhash64(text).alias("text_key"), *(c.alias(kind) for kind, c in found.items()), mentions.alias("mentions")), "personal-data")
 
-    known = F.concat(*PATTERNS)
-    own = rows.where(F.size("mentions") > 0).select("doc_id", "text_key", F.explode(F.filter(
-        "mentions", lambda m: ~F.exists(known, lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])))).alias("span")).distinct()
+    apart = _let(F.concat(*PATTERNS), lambda known: _apart_from(F.col("mentions"), known))
+    own = rows.where(F.size("mentions") > 0).select("doc_id", "text_key", F.explode(apart).alias("span")).distinct()
     value, before = F.col("span.value"), F.lower("span.before")
     name = F.regexp_extract(before, r"([\p{L}_-]+)\s*([=:]?)\s*[\"']?$", 1)
     sign = F.regexp_extract(before, r"([\p{L}_-]+)\s*([=:]?)\s*[\"']?$", 2)
@@ -168,12 +208,20 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"), F.array_sort(F.concat(*map(tagged, KINDS))).alias("_spans"))
     spans = in_shared_folder(spans.where(F.size("_spans") > 0).distinct(), "spans")
 
-    def put(state: Column, span: Column) -> Column:
-        text = F.concat(state["text"], F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"]), span["tag"])
-        clear = span["start"] >= state["at"]
-        return F.struct(F.when(clear, text).otherwise(state["text"]).alias("text"), F.greatest(state["at"], span["end"]).alias("at"))
+    def put_block(state: Column, block: Column) -> Column:
+        """Add the text up to the end of a block of spans, with their tags."""
+        end = F.array_max(F.transform(block, lambda s: s["end"]))
+        part = F.struct(state["at"].alias("start"), F.substring(F.col("text"), state["at"] + 1, F.greatest(end - state["at"], F.lit(0))).alias("text"))
+
+        def put(part: Column, done: Column, span: Column) -> Column:
+            text = F.concat(done["text"], F.substring(part["text"], done["at"] - part["start"] + 1, span["start"] - done["at"]), span["tag"])
+            clear = span["start"] >= done["at"]
+            return F.struct(F.when(clear, text).otherwise(done["text"]).alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
+
+        tagged_part = _let(part, lambda p: F.aggregate(block, F.struct(F.lit("").alias("text"), p["start"].alias("at")), lambda d, s: put(p, d, s)))
+        return _let(tagged_part, lambda done: F.struct(F.concat(state["texts"], F.array(done["text"])).alias("texts"), done["at"].alias("at")))
 
-    masked = F.aggregate("_spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("at")), put,
-                         lambda s: F.concat(s["text"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
+    masked = F.aggregate(_blocks(F.col("_spans")), F.struct(F.array().cast("array<string>").alias("texts"), F.lit(0).alias("at")), put_block,
+                         lambda s: F.concat(F.array_join(s["texts"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
     joined = docs.join(sized_broadcast(spans), F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_key")), "left")
     return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked)).select(docs.columns)

@@ -220,6 +220,23 @@ def test_personal_data_matches_plain_search(spark, none):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+def test_texts_with_thousands_of_mentions(spark):
+    # Made-up addresses and credentials, more than fit into one block of matches, with overlapping kinds.
+    items = ["é a.b-{0}x@mail.org,", "10.0.{1}.7 🎉", "password=abc{0}def99", "+1 411 555 0{0}", "word{0}zz9876543"]
+    text = " ".join(items[i % 5].format(1000 + i, i % 256) for i in range(3000))
+    table = spark.createDataFrame([(1, text), (2, text[:5000])], "doc_id long, text string")
+    found = personal_data.find_personal_data(table).where("doc_id = 1").first()
+    for kind, pattern in (("email", r"[\w.-]+@[\w.]+"), ("ip", r"10\.0\.\d+\.7"), ("credential", r"(?<=password=)\w+")):
+        want = [m.span() for m in re.finditer(pattern, text, re.A)]
+        got = [(s.start, s.end) for s in found[kind]]
+        assert got == want if kind != "credential" else set(want) <= set(got)
+    spans, at, out = sorted((s.start, s.end, f"<{kind.upper()}>") for kind in personal_data.KINDS for s in found[kind]), 0, ""
+    for start, end, tag in spans:
+        out += text[at:start] + tag if start >= at else ""
+        at = max(at, end)
+    assert personal_data.mask_personal_data(table).where("doc_id = 1").first().text == out + text[at:]
+
+
 def test_long_runs_of_numbers_are_one_match(spark):
     text = "1 " * 2001 + "4111 1111 1111 1111"  # a made-up card number at the end of a row of numbers
     table = spark.createDataFrame([(1, text), (2, text[-19:])], "doc_id long, text string")
