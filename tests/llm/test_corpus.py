@@ -75,16 +75,36 @@ def test_repeated_passages_go_from_later_documents(docs, texts, none):
     assert passages.drop_repeated_passages(none).count() == 0
 
 
+def _repeated_words(texts):
+    """Every word inside a run of 50 that stands in two places or more, with the first document that has the run."""
+    seen = {}
+    windows = _windows(texts)
+    for (i, k), w in windows.items():
+        seen.setdefault(w, set()).add((i, k))
+    return {(i, k + j): min(seen[w])[0] for (i, k), w in windows.items() if len(seen[w]) > 1 for j in range(50)}
+
+
 def test_shared_passages_cover_every_repeated_window(docs, texts, none):
-    windows, seen = _windows(texts), {}
-    for (i, _), w in windows.items():
-        seen.setdefault(w, set()).add(i)
-    want = {(i, k + j) for (i, k), w in windows.items() if len(seen[w]) > 1 for j in range(50)}
     rows = suffixes.shared_passages(docs).collect()
-    assert {(r.doc_id, k) for r in rows for k in range(r.first_word, r.first_word + r.n_words)} == want
+    assert {(r.doc_id, k) for r in rows for k in range(r.first_word, r.first_word + r.n_words)} == set(_repeated_words(texts))
     assert suffixes.shared_passages(none).count() == 0
 
 
+def test_passages_that_one_document_repeats_and_that_many_share(spark):
+    # Made-up texts: a passage twice in one document, one in 300 documents, a loop of three words.
+    def run(name, n):
+        return " ".join(f"{name}{i}" for i in range(n))
+
+    texts = {1: f"{run('a', 70)} {run('b', 9)} {run('a', 70)}", 2: "x y z " * 40, 3: run("c", 49) + " d " + run("c", 49), 4: "", 5: None}
+    texts |= {i: f"{run(f'p{i}q', i % 7)} {run('h', 60)} {run(f'r{i}q', i % 5)}" for i in range(10, 310)}
+    table = spark.createDataFrame([(t, i, 0) for i, t in texts.items()] * 2, "text string, doc_id long, place int").repartition(5)
+    rows = suffixes.shared_passages(table).collect()
+    want = _repeated_words({i: t or "" for i, t in texts.items()})
+    assert {(r.doc_id, k): r.first_doc for r in rows for k in range(r.first_word, r.first_word + r.n_words)} == want
+    assert sorted((r.first_word, r.n_words) for r in rows if r.doc_id == 1) == [(0, 70), (79, 70)]
+    assert len(rows) == 2 + 1 + 300
+
+
 def test_near_duplicates_equal_all_pairs(docs, texts, none):
     sets = {}
     for i, t in texts.items():
