@@ -65,6 +65,40 @@ def commits(changes: DataFrame) -> DataFrame:
     return changes.groupBy("log_name", "version").agg(F.min("event_ts").alias("commit_ts"))
 
 
+def latest_maskings(changes: DataFrame) -> DataFrame:
+    """When each table was last masked, and its columns then: ``tablename, last_masked_ts, masked_columns``.
+
+    A masking is a current entry of any log, made at its last ``WRITE``; entries without
+    one do not count.  Maskings that share the latest time count together, so
+    ``masked_columns`` may repeat a name.  Copies of a change row change nothing.
+    """
+    entry = F.max_by(F.struct("live", "tablename", "crf_columns_list"), "version")
+    written = F.max(F.when(F.col("operation") == "WRITE", F.col("event_ts")))
+    maskings = changes.groupBy(*KEY).agg(entry.alias("entry"), written.alias("last_masked_ts")).where(
+        "entry.live and last_masked_ts is not null")
+    at_once = maskings.groupBy(F.col("entry.tablename").alias("tablename"), "last_masked_ts").agg(
+        F.flatten(F.collect_set("entry.crf_columns_list")).alias("masked_columns"))
+    latest = at_once.groupBy("tablename").agg(F.max(F.struct("last_masked_ts", "masked_columns")).alias("last"))
+    return latest.select("tablename", "last.*")
+
+
+def masking_gaps(coverage: DataFrame, changes: DataFrame) -> DataFrame:
+    """Where today's rules and each table's last masking differ: ``tablename, last_masked_ts, not_masked, no_longer_ruled``.
+
+    ``coverage`` lists each table's ruled columns in ``crf_columns_list``.  Names are
+    compared trimmed and in lower case.  A table that was never masked has a NULL time and
+    all of its ruled columns in ``not_masked``.
+    """
+    def names(columns: str) -> Column:
+        cleaned = F.transform(F.coalesce(columns, F.array().cast("array<string>")), lambda c: F.lower(F.trim(c)))
+        return F.sort_array(F.array_distinct(F.filter(cleaned, lambda c: c.isNotNull())))
+
+    ruled, masked = names("crf_columns_list"), names("masked_columns")
+    return coverage.join(latest_maskings(changes), "tablename", "left").select(
+        "tablename", "last_masked_ts", F.array_except(ruled, masked).alias("not_masked"),
+        F.array_except(masked, ruled).alias("no_longer_ruled"))
+
+
 def snapshot_at_time(changes: DataFrame, instant) -> DataFrame:
     """Contents of every log at its last version committed at or before ``instant``.
 

@@ -24,6 +24,28 @@ def token_prefix(token: Column) -> Column:
     return F.conv(F.substring(token, 1, 8), 16, 10).cast("bigint")
 
 
+def singling_out(rows: DataFrame, person: str, columns: list[str]) -> DataFrame:
+    """How many persons each set of columns singles out: ``column_set, members, singled_out``.
+
+    One row for every non-empty set of ``columns``.  A person is singled out if one of
+    their rows has values in these columns, taken together, that no other person's row has.
+    NULL is a value like any other; rows without a person are left out.
+
+    Each distinct combination of all columns is first reduced to the least and greatest
+    person who has it.  The sets are then grouped from those, so no group holds its members.
+    """
+    known = rows.where(F.col(person).isNotNull())
+    whole = known.groupBy(*columns).agg(F.min(person).alias("_least"), F.max(person).alias("_greatest"))
+    groups = whole.cube(*columns).agg(
+        F.grouping_id().alias("left_out"), F.min("_least").alias("_least"), F.max("_greatest").alias("_greatest"))
+    alone = groups.where("_least = _greatest").groupBy("left_out").agg(F.count_distinct("_least").alias("alone"))
+    every = (1 << len(columns)) - 1
+    names = [F.when(F.col("left_out").bitwiseAND(1 << i) == 0, F.lit(c)) for i, c in enumerate(reversed(columns))]
+    return rows.sparkSession.range(every).withColumnRenamed("id", "left_out").join(alone, "left_out", "left").select(
+        F.concat_ws(",", *reversed(names)).alias("column_set"),
+        known.agg(F.count_distinct(person)).scalar().alias("members"), F.coalesce("alone", F.lit(0)).alias("singled_out"))
+
+
 def compare_tables(before: DataFrame, after: DataFrame, keys: list[str], named: list[str]) -> DataFrame:
     """Changed rows per column of either table: ``column_name, named, changed_rows, unexpected``.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cloakwork.operators import audit
 from cloakwork.plans import run_timestamp
+from cloakwork.plans.rules import CATALOG_COVERAGE_SQL, audit_coverage
 from cloakwork.plans.sql_parts import snapshot_cte
 from cloakwork.session import new_run_dir
 from cloakwork.sources.tables import CommittedTable, read_table, sized_broadcast
@@ -71,6 +72,11 @@ def audit_restore(spark: SparkSession, data_dir: str, version: int = 10, run_ts=
     return _store(spark, data_dir, store_path).restore(version, run_timestamp(run_ts))
 
 
+def outdated_masking_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog table with the columns that today's rules name but its last logged masking did not, and the reverse."""
+    return audit.masking_gaps(audit_coverage(spark, data_dir), _changes(spark, data_dir))
+
+
 def _store(spark: SparkSession, data_dir: str, store_path: str | None) -> audit.AuditStore:
     """The named store, or a new one loaded with the folder's change table."""
     if store_path:
@@ -139,6 +145,22 @@ SELECT coalesce(v1.log_name, v2.log_name) AS log_name, coalesce(v1.entry_id, v2.
 FROM v1 FULL OUTER JOIN v2 ON v1.log_name = v2.log_name AND v1.entry_id = v2.entry_id
 WHERE v1.entry_id IS NULL OR v2.entry_id IS NULL"""
 
+OUTDATED_MASKINGS_SQL = f"""
+WITH covered AS ({CATALOG_COVERAGE_SQL}), {snapshot_cte('current_contents')},
+written AS (SELECT log_name, entry_id, max(event_ts) AS ts FROM audit_events WHERE operation = 'WRITE' GROUP BY ALL),
+maskings AS (SELECT c.tablename, w.ts, c.crf_columns_list FROM current_contents c
+             JOIN written w ON c.log_name = w.log_name AND c.entry_id = w.entry_id),
+latest AS (SELECT tablename, max(ts) AS ts FROM maskings GROUP BY tablename),
+masked AS (SELECT DISTINCT m.tablename, lower(trim(u.name)) AS name
+           FROM maskings m JOIN latest l ON m.tablename = l.tablename AND m.ts = l.ts, unnest(m.crf_columns_list) u(name)),
+ruled AS (SELECT DISTINCT c.tablename, lower(trim(u.name)) AS name FROM covered c, unnest(c.crf_columns_list) u(name)),
+missing AS (SELECT tablename, list(name ORDER BY name) AS names FROM (FROM ruled EXCEPT FROM masked) WHERE name IS NOT NULL GROUP BY ALL),
+extra AS (SELECT tablename, list(name ORDER BY name) AS names FROM (FROM masked EXCEPT FROM ruled) WHERE name IS NOT NULL GROUP BY ALL)
+SELECT c.tablename, l.ts AS last_masked_ts, coalesce(m.names, CAST([] AS VARCHAR[])) AS not_masked,
+       coalesce(e.names, CAST([] AS VARCHAR[])) AS no_longer_ruled
+FROM covered c LEFT JOIN latest l ON c.tablename = l.tablename
+LEFT JOIN missing m ON c.tablename = m.tablename LEFT JOIN extra e ON c.tablename = e.tablename"""
+
 RETIRED_AUDIT_GENERATIONS_SQL = """
 WITH r AS (SELECT DISTINCT log_name, generation, entry_id, version, operation FROM audit_generations),
 g AS (SELECT log_name, generation, count(*) AS n, bool_or(operation = 'DROP') AS dropped FROM r GROUP BY ALL),

@@ -59,6 +59,15 @@ def masked_test_subset(spark: SparkSession, data_dir: str, share: float = 0.1, k
         F.coalesce("known", F.lit(False)).alias("has_member"))
 
 
+#: Columns that the claim rules leave clear.
+CLEAR_CLAIM_COLUMNS = ("gender", "dept", "phone", "diagnosis_code", "billed_amount", "service_date")
+
+
+def singling_out_report(spark: SparkSession, data_dir: str, columns: tuple[str, ...] = CLEAR_CLAIM_COLUMNS) -> DataFrame:
+    """How many members each set of clear columns still singles out in current claims, to decide which need a rule."""
+    return releases.singling_out(claims.latest_claims(read_table(spark, data_dir, "claim_history")), "member_id", list(columns))
+
+
 def member_timeline_release(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY, date_key: str = "days") -> DataFrame:
     """Each member's records and current claims by token, with dates moved but all intervals kept."""
     current = claims.latest_claims(read_table(spark, data_dir, "claim_history")).where("member_id is not null")
@@ -82,6 +91,14 @@ SELECT claim_id, received_ts, member_token, service_date, diagnosis_code, billed
        member_id IN (SELECT member_id FROM member_history) AS has_member
 FROM c WHERE CAST('0x' || member_token[1:8] AS BIGINT) < 0.1 * 4294967296"""
 
+SINGLED_OUT_MEMBERS_SQL = f"""
+WITH {LATEST_CLAIMS_CTE}, c AS (SELECT * FROM latest_claims WHERE member_id IS NOT NULL),
+g AS (SELECT concat_ws(',', {", ".join(f"CASE WHEN grouping({c}) = 0 THEN '{c}' END" for c in CLEAR_CLAIM_COLUMNS)}) AS column_set,
+             count(DISTINCT member_id) AS n, any_value(member_id) AS member_id
+      FROM c GROUP BY CUBE ({", ".join(CLEAR_CLAIM_COLUMNS)}))
+SELECT column_set, (SELECT count(DISTINCT member_id) FROM c) AS members, count(DISTINCT member_id) FILTER (WHERE n = 1) AS singled_out
+FROM g WHERE column_set <> '' GROUP BY column_set"""
+
 MOVED_MEMBER_TIMELINES_SQL = f"""
 WITH {LATEST_CLAIMS_CTE},
 e AS (SELECT member_id, 'claim' AS event, service_date AS day, diagnosis_code FROM latest_claims WHERE member_id IS NOT NULL

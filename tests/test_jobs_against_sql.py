@@ -34,6 +34,8 @@ CASES = [
     (audit.audit_summary, audit.AUDIT_LOG_SUMMARY_SQL),
     (audit.audit_version_diff, audit.AUDIT_CHANGES_BETWEEN_VERSIONS_10_AND_40_SQL),
     (audit.audit_compaction, audit.RETIRED_AUDIT_GENERATIONS_SQL),
+    (audit.outdated_masking_report, audit.OUTDATED_MASKINGS_SQL),
+    (releases.singling_out_report, releases.SINGLED_OUT_MEMBERS_SQL),
     (releases.k_anonymous_release, releases.COARSENED_MEMBERS_SQL),
     (releases.masked_test_subset, releases.CLAIMS_OF_CHOSEN_MEMBERS_SQL),
     (releases.member_timeline_release, releases.MOVED_MEMBER_TIMELINES_SQL),
