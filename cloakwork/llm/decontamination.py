@@ -14,6 +14,7 @@ benchmark may be of any size.
 from __future__ import annotations
 
 import uuid
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -76,10 +77,22 @@ def benchmark_blocks(items: DataFrame, window: int = WINDOW) -> list[str]:
     return [row.path for row in map_batches(texts.repartition(1 + chars // BLOCK_CHARS), write, "path string").collect()]
 
 
-def _load(path: str) -> pa.Table:
+@lru_cache(maxsize=1)
+def _load(path: str) -> list[tuple[int, np.ndarray, np.ndarray, np.ndarray, pa.Array]]:
+    """A block's windows by length: hash, check, place in the item, item.
+
+    A worker process keeps the last block, so a benchmark of one block is read once per
+    worker and not once per batch of documents.
+    """
     system, inner = file_system(path)
     source = pa.memory_map(inner) if system.type_name == "local" else system.open_input_file(inner)
-    return pa.ipc.open_file(source).read_all()
+    block = {name: column.combine_chunks() for name, column in zip(_BLOCK.names, pa.ipc.open_file(source).read_all().columns)}
+    lengths, start = np.unique(block["length"].to_numpy(), return_index=True)  # rows are sorted by length
+    parts = []
+    for length, low, high in zip(lengths.tolist(), start.tolist(), [*start[1:].tolist(), len(block["length"])]):
+        numbers = (block[name][low:high].to_numpy() for name in ("hash", "check", "place"))
+        parts.append((length, *numbers, block["item"][low:high]))
+    return parts
 
 
 def find_matches(w: Words, blocks: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
@@ -87,26 +100,22 @@ def find_matches(w: Words, blocks: list[str]) -> tuple[np.ndarray, np.ndarray, n
     at, size, place, item = [], [], [], []
     arrays = {}  # suffix arrays of the batch, by the number of leading words they are sorted on
     for path in blocks:
-        block = _load(path)
-        lengths = block["length"].to_numpy()
-        for length in np.unique(lengths).tolist():
+        for length, wanted, check, places, items in _load(path):
             if length not in arrays:
                 hashes, start = sequence_hashes(w, length)
                 order = np.argsort(hashes)
                 arrays[length] = hashes[order], start[order]
             suffixes, start = arrays[length]
-            rows = np.flatnonzero(lengths == length)
-            wanted = block["hash"].to_numpy()[rows]
             low, high = np.searchsorted(suffixes, wanted), np.searchsorted(suffixes, wanted, side="right")
             n = high - low
-            row = np.repeat(rows, n)
+            row = np.repeat(np.arange(len(wanted)), n)
             found = start[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())]
-            same = _check(w, found, length) == block["check"].to_numpy()[row]
+            same = _check(w, found, length) == check[row]
             row, found = row[same], found[same]
             at.append(found)
             size.append(np.full(len(found), length))
-            place.append(block["place"].to_numpy()[row])
-            item.append(block["item"].take(pa.array(row)).combine_chunks())
+            place.append(places[row])
+            item.append(items.take(pa.array(row)))
     if not at:
         none = np.zeros(0, dtype=np.int64)
         return none, none, none, pa.array([], pa.string())

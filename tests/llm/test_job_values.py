@@ -6,7 +6,7 @@ import re
 from hashlib import sha256
 from zlib import crc32
 
-from cloakwork.llm import queries
+from cloakwork.llm import decontamination, queries
 from cloakwork.sources.tables import read_table
 
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -98,3 +98,12 @@ def test_held_out_documents(spark, sf0001):
     assert len(rows) == read_table(spark, sf0001, "documents").count()
     assert all(r.held_out == (crc32(str(r.doc_id).encode()) % 5 == 0) for r in rows)
     assert all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.5) for r in rows)
+
+
+def test_longest_matches_say_where_a_document_repeats_an_item(spark):
+    # Made-up texts: 25 words of item a, a whole short item b, nine words only.
+    item = [f"w{i}" for i in range(40)]
+    docs = spark.createDataFrame([(1, "x y " + " ".join(item[5:30]) + " z"), (2, "so Short, ITEM here"), (3, " ".join(item[:9])), (4, None)], "doc_id long, text string")
+    items = spark.createDataFrame([("a", " ".join(item)), ("b", "short item"), ("c", "")], "item_id string, text string")
+    found = decontamination.longest_matches(docs, items).collect()
+    assert sorted(map(tuple, found)) == [(1, "a", 2, 5, 25), (2, "b", 1, 0, 2)]
