@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cloakwork.operators import claims, releases, synthetic
+from cloakwork.operators import claims, releases, suppression, synthetic
 from cloakwork.plans.pipeline import DEFAULT_KEY, member_latest_masked
 from cloakwork.plans.rules import apply_rules_strict
 from cloakwork.plans.sql_parts import LATEST_CLAIMS_CTE, LATEST_MEMBERS_CTE, hmac_sql
@@ -78,6 +78,19 @@ def member_timeline_release(spark: SparkSession, data_dir: str, key: str = DEFAU
     return releases.moved_timelines(events, key, date_key)
 
 
+def claim_statistics_release(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Current claims by department and month of service with totals, for publication.
+
+    Counts that rest on fewer than ``k`` members are withheld, and so many more that nobody
+    can work them out from the rest.
+    """
+    current = claims.latest_claims(read_table(spark, data_dir, "claim_history")).withColumn(
+        "service_month", F.date_format("service_date", "yyyy-MM"))
+    counted = suppression.counts_with_totals(current, "member_id", "dept", "service_month", k)
+    return counted.select(F.when(F.col("level") == "service_month", "month").otherwise(F.col("level")).alias("level"),
+                          "dept", "service_month", F.col("n").alias("claims"))
+
+
 def synthetic_members(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 1) -> DataFrame:
     """Invented members, as many as there are real ones, that follow the latest records' distributions."""
     return synthetic.invent_people(claims.latest_members(read_table(spark, data_dir, "member_history")), k, seed)
