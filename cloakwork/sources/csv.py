@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField
 
 #: Microsecond timestamps with zone, used for both writing and reading.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -56,6 +57,7 @@ def read_csv(spark: SparkSession, path: str, infer_schema: bool = True, sep: str
 
 #: How a delivered line was read.
 LOADED, FIELD_COUNT, BAD_VALUE = "loaded", "field_count", "bad_value"
+BAD_COLUMNS = StructField("_bad_columns", ArrayType(StringType()))
 
 
 def read_csv_lines(spark: SparkSession, path: str, types: dict[str, str], sep: str = ",", multi_line: bool = True) -> DataFrame:
@@ -68,6 +70,9 @@ def read_csv_lines(spark: SparkSession, path: str, types: dict[str, str], sep: s
     and the columns whose values cannot be read, in file order.  Fields that can be read
     are given for such lines too.  Empty fields are NULL, not errors.  See
     :func:`read_csv` for ``multi_line``.
+
+    Write the result before selecting from it: Spark does not try to read the values of
+    columns that a query leaves out, so it would take lines for loaded that are not.
     """
     options = {"header": True, "sep": sep, "multiLine": multi_line, "escape": '"', "timestampFormat": TIMESTAMP_FORMAT,
                "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_line", "columnPruning": False}
