@@ -1,13 +1,14 @@
 """Packing token sequences: documents cut and laid into fixed-length training sequences.
 
-Packing is bounded-space best fit.  A fixed number of sequences is open at a time; a
+Packing is online best fit in bounded space: pieces are placed one at a time as they
+come, whatever follows.  A fixed number of sequences is open at a time; a
 bitset holds one bit for each amount of free space that some open sequence has, so
 the tightest fit is the lowest bit at or above the piece's length.  When another
 sequence must open and the limit is reached, the fullest one closes.  Pieces that fill
 a sequence alone never take part.
 
 Pieces are a few numbers each, so only they move between tasks, in groups of
-``GROUP_PIECES`` or fewer; a group leaves at most a handful of loosely filled
+``GROUP_PIECES`` or fewer; a group leaves some dozens of loosely filled
 sequences, which is why the result stays close to the least possible number.
 """
 
@@ -55,7 +56,7 @@ class OpenSequences:
             space = length + (fitting & -fitting).bit_length() - 1
             sequence = self._take(space)
         else:
-            if self.open >= self.limit:  # the fullest closes
+            if length < self.capacity and self.open >= self.limit:  # the fullest closes
                 self._take((self.spaces & -self.spaces).bit_length() - 1)
             space, sequence = self.capacity, self.next_id
             self.next_id += 1
@@ -99,8 +100,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, limit: int =
         for batch in batches:
             length = batch.column("length").to_numpy()
             sequence, offset = np.empty((2, len(length)), dtype=np.int64)
-            for i in np.argsort(-length, kind="stable").tolist():  # long pieces first leave less waste
-                sequence[i], offset[i] = bins.place(int(length[i]))
+            for i, tokens in enumerate(length.tolist()):
+                sequence[i], offset[i] = bins.place(tokens)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(sequence, pa.int64()), pa.array(offset, pa.int64())],
                 names=[*batch.schema.names, "sequence_id", "offset"])
