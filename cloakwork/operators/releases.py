@@ -6,13 +6,17 @@ still join and no clear member number leaves.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from cloakwork.functions import masks
-from cloakwork.sources.tables import sized_broadcast
+from cloakwork.sources.tables import bounded_rows, sized_broadcast, stored
 
 
 def token_number(member: Column, key: str) -> Column:
@@ -24,26 +28,88 @@ def token_prefix(token: Column) -> Column:
     return F.conv(F.substring(token, 1, 8), 16, 10).cast("bigint")
 
 
-def singling_out(rows: DataFrame, person: str, columns: list[str]) -> DataFrame:
+def singling_out(rows: DataFrame, person: str, columns: list[str], at_once: int = 400_000) -> DataFrame:
     """How many persons each set of columns singles out: ``column_set, members, singled_out``.
 
     One row for every non-empty set of ``columns``.  A person is singled out if one of
     their rows has values in these columns, taken together, that no other person's row has.
     NULL is a value like any other; rows without a person are left out.
 
-    Each distinct combination of all columns is first reduced to the least and greatest
-    person who has it.  The sets are then grouped from those, so no group holds its members.
+    A set is tested where its most varied column, its lead, has put the rows: rows with equal
+    values there lie in one bucket, so a row moves once for each lead and not once for each
+    set.  Buckets of more than ``at_once`` rows, which frequent values make, are grouped by
+    Spark set by set instead, so no task holds one.
     """
-    known = rows.where(F.col(person).isNotNull())
-    whole = known.groupBy(*columns).agg(F.min(person).alias("_least"), F.max(person).alias("_greatest"))
-    groups = whole.cube(*columns).agg(
-        F.grouping_id().alias("left_out"), F.min("_least").alias("_least"), F.max("_greatest").alias("_greatest"))
-    alone = groups.where("_least = _greatest").groupBy("left_out").agg(F.count_distinct("_least").alias("alone"))
-    every = (1 << len(columns)) - 1
-    names = [F.when(F.col("left_out").bitwiseAND(1 << i) == 0, F.lit(c)) for i, c in enumerate(reversed(columns))]
-    return rows.sparkSession.range(every).withColumnRenamed("id", "left_out").join(alone, "left_out", "left").select(
-        F.concat_ws(",", *reversed(names)).alias("column_set"),
-        known.agg(F.count_distinct(person)).scalar().alias("members"), F.coalesce("alone", F.lit(0)).alias("singled_out"))
+    def plain(c: str) -> Column:  # 0.0 and -0.0 are one value
+        return F.col(c) + F.lit(0.0) if rows.select(c).schema[0].dataType.typeName() in ("float", "double") else F.col(c)
+
+    known = stored(rows.where(F.col(person).isNotNull()).select(
+        F.col(person).alias("person"), *(plain(c).alias(f"_{i}") for i, c in enumerate(columns))), "singling-out")
+    n = len(columns)
+    members = known.select("person").distinct().count()
+    n_rows, *variety = known.agg(F.count(F.lit(1)), *(F.approx_count_distinct(f"_{i}") for i in range(n))).first()
+    order = sorted(range(n), key=lambda i: -variety[i])  # bit p of a set's number stands for column order[p]
+    buckets = 1 + 4 * n_rows // at_once
+
+    def led_by(p: int) -> Column:
+        bucket = p * buckets + F.pmod(F.xxhash64(f"_{order[p]}"), F.lit(buckets))
+        return F.struct(bucket.alias("bucket"), *(
+            (F.col(f"_{i}") if q >= p else F.lit(None).cast(known.schema[f"_{i}"].dataType)).alias(f"c{q}") for q, i in enumerate(order)))
+
+    led = known.select("person", F.explode(F.array(*map(led_by, range(n)))).alias("led")).select("person", "led.*")
+    crowded = F.col("bucket").isin([r.bucket for r in bounded_rows(
+        led.groupBy("bucket").count().where(F.col("count") > at_once).select("bucket"))])
+
+    found = StructType([known.schema["person"], StructField("word", LongType()), StructField("flags", LongType())])
+    in_buckets = led.where(~crowded).groupBy("bucket").applyInArrow(_alone_in_bucket(n, buckets), found)
+
+    sets = F.array(*(F.array(*(F.lit(s) for s in range(1 << p, 1 << n, 2 << p))) for p in range(n)))
+    tested = led.where(crowded).withColumn("s", F.explode(F.get(sets, F.floor(F.col("bucket") / buckets).cast("int"))))
+    by_set = tested.groupBy("s", *(F.when(F.col("s").bitwiseAND(1 << p) != 0, F.col(f"c{p}")).alias(f"c{p}") for p in range(n))).agg(
+        F.min("person").alias("person"), F.max("person").alias("greatest")).where("person = greatest").selectExpr(
+        "person", "CAST(s DIV 64 AS BIGINT) AS word", "shiftleft(1L, s % 64) AS flags")
+
+    persons = in_buckets.unionAll(by_set).groupBy("person", "word").agg(F.bit_or("flags").alias("flags"))
+    counts = persons.groupBy("word").agg(F.array(*(F.count_if(F.getbit("flags", F.lit(b)) == 1) for b in range(64))).alias("counts"))
+    alone = counts.select("word", F.posexplode("counts").alias("bit", "alone")).select((F.col("word") * 64 + F.col("bit")).alias("id"), "alone")
+    names = [F.when(F.col("id").bitwiseAND(1 << order.index(i)) != 0, F.lit(c)) for i, c in enumerate(columns)]
+    return rows.sparkSession.range(1, 1 << n).join(alone, "id", "left").select(
+        F.concat_ws(",", *names).alias("column_set"), F.lit(members).cast("bigint").alias("members"),
+        F.coalesce("alone", F.lit(0)).alias("singled_out"))
+
+
+def _alone_in_bucket(n: int, buckets: int) -> Callable[[pa.Table], pa.Table]:
+    """A function from one bucket's rows to its persons with the sets that single them out.
+
+    Set number ``s`` is bit ``s % 64`` of ``flags`` in the row whose ``word`` is ``s // 64``.
+    """
+    def alone_in_bucket(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        lead = table["bucket"][0].as_py() // buckets
+        values = [table[f"c{p}"].combine_chunks().dictionary_encode("encode") for p in range(n)]
+        codes = [v.indices.to_numpy().astype(np.int64) for v in values]
+        person = table["person"].combine_chunks().dictionary_encode().indices.to_numpy()
+        flags = np.zeros((max(1, (1 << n) // 64), len(person)), np.uint64)
+        todo = [(np.arange(len(person)), codes[lead], lead, 1 << lead)]
+        while todo:
+            at, group, last, chosen = todo.pop()
+            group = np.unique(group, return_inverse=True)[1]
+            someone = np.empty(len(at), person.dtype)
+            someone[group] = person[at]
+            shared = np.zeros(len(at), bool)
+            shared[group[someone[group] != person[at]]] = True
+            alone = ~shared[group]
+            # Who is alone with these values is so with any further column too; only the other rows are tested on.
+            sets = sum(1 << s for s in range(chosen, 1 << n, 2 << last))
+            for word in range(len(flags)):
+                flags[word, at[alone]] |= np.uint64(sets >> 64 * word & 0xFFFFFFFFFFFFFFFF)
+            at, group = at[~alone], group[~alone]
+            if len(at):
+                todo += [(at, group * len(values[p].dictionary) + codes[p][at], p, chosen | 1 << p) for p in range(last + 1, n)]
+        word, row = np.nonzero(flags)
+        return pa.table({"person": table["person"].take(pa.array(row)), "word": word, "flags": flags[word, row].view(np.int64)})
+
+    return alone_in_bucket
 
 
 def compare_tables(before: DataFrame, after: DataFrame, keys: list[str], named: list[str]) -> DataFrame:

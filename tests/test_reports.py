@@ -5,7 +5,10 @@ from __future__ import annotations
 from datetime import datetime, timezone
 from itertools import combinations
 
+import pytest
+
 from cloakwork.operators import audit, releases
+from tests.helpers import plan_text
 
 
 def test_singling_out_equals_counting_by_hand(spark):
@@ -29,6 +32,33 @@ def test_singling_out_equals_counting_by_hand(spark):
     assert len(empty) == 7 and {(r.members, r.singled_out) for r in empty} == {(0, 0)}
 
 
+@pytest.mark.parametrize("at_once", [1, 20, 400_000])  # all values frequent, some, none
+def test_singling_out_does_not_depend_on_how_frequent_values_are(spark, at_once):
+    # Made-up claims of 40 members; 0.0 and -0.0 are one amount, as are all that are not a number.
+    amounts = [0.0, -0.0, float("nan"), None, 7.5]
+    rows = [(i % 40, f"p{i % 23}" if i % 3 else None, amounts[i * i % 5], "ab"[i % 2], i % 31) for i in range(130)]
+    columns = ["phone", "amount", "gender", "day"]
+    table = spark.createDataFrame(rows, "member_id long, phone string, amount double, gender string, day int")
+    want = {}
+    for n in range(1, 5):
+        for chosen in combinations(range(4), n):
+            holders = {}
+            for member, *values in rows:
+                holders.setdefault(tuple(str(abs(v)) if isinstance(v, float) else v for v in (values[i] for i in chosen)), set()).add(member)
+            want[",".join(columns[i] for i in chosen)] = (40, len({next(iter(m)) for m in holders.values() if len(m) == 1}))
+    report = releases.singling_out(table, "member_id", columns, at_once)
+    assert {r.column_set: (r.members, r.singled_out) for r in report.collect()} == want
+    assert "Expand" not in plan_text(report)  # rows are not copied for every set
+
+
+def test_singling_out_by_more_sets_than_a_word_has_bits(spark):
+    table = spark.range(6).selectExpr("id AS member_id", *(f"id DIV {i + 1} AS c{i}" for i in range(7)))  # made up
+    for at_once in (1, 400_000):
+        got = {r.column_set: r.singled_out for r in releases.singling_out(table, "member_id", [f"c{i}" for i in range(7)], at_once).collect()}
+        assert len(got) == 127 and got["c0"] == got["c0,c1,c2,c3,c4,c5,c6"] == 6
+        assert (got["c1"], got["c4"], got["c6"], got["c1,c2"], got["c5,c6"]) == (0, 1, 0, 2, 0)
+
+
 def test_masking_gaps(spark):
     # Made-up audit rows: two maskings at the same latest time, an older one, a deleted one, one never written.
     def at(day):
