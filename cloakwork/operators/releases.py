@@ -118,22 +118,27 @@ def compare_tables(before: DataFrame, after: DataFrame, keys: list[str], named:
     Rows with equal ``keys`` belong together, repeated ones pair one to one.  Values are
     compared as text and NULL equals only NULL.  A row or column that only one table has
     counts as changed.  Column names match ignoring case.
+
+    Both tables are dealt out by ``keys`` together, and once: copies are numbered and paired where they lie.
     """
-    def numbered(df: DataFrame, side: str) -> DataFrame:
-        texts = {c.lower(): F.col(f"`{c}`").cast("string") for c in df.columns}
-        copies = Window.partitionBy(*keys).orderBy(*[texts[c] for c in sorted(texts)])
-        return df.select(F.struct(*keys, F.row_number().over(copies).alias("copy")).alias(f"{side}_row"),
-                         *(text.alias(f"{side}_{c}") for c, text in texts.items()))
-
-    left, right = numbered(before, "l"), numbered(after, "r")
-    paired = left.join(right, F.col("l_row").eqNullSafe(F.col("r_row")), "full")
     spelled = {c.lower(): c for c in [*after.columns, *before.columns]}
-    one_sided = F.col("l_row").isNull() | F.col("r_row").isNull()
+    key_names, texts = [f"key_{i}" for i in range(len(keys))], {c: f"text_{i}" for i, c in enumerate(sorted(spelled))}
+
+    def side(df: DataFrame, number: int) -> DataFrame:
+        own = {c.lower(): F.col(f"`{c}`") for c in df.columns}
+        return df.select(F.lit(number).alias("side"), *(F.col(k).alias(name) for k, name in zip(keys, key_names)),
+                         *(own.get(c, F.lit(None)).cast("string").alias(text) for c, text in texts.items()))
+
+    copies = Window.partitionBy(*key_names, "side").orderBy(*texts.values())
+    pair = Window.partitionBy(*key_names, "copy").orderBy("side")
+    paired = side(before, 0).unionByName(side(after, 1)).repartition(*key_names).withColumn("copy", F.row_number().over(copies)).select(
+        *texts.values(), F.lead(F.struct(*texts.values())).over(pair).alias("other"), F.row_number().over(pair).alias("place")).where("place = 1")
+    in_both = {c.lower() for c in before.columns} & {c.lower() for c in after.columns}
 
     def changed(c: str) -> Column:
-        if f"l_{c}" not in left.columns or f"r_{c}" not in right.columns:
+        if c not in in_both:
             return F.count(F.lit(1))
-        return F.count_if(one_sided | ~F.col(f"`l_{c}`").eqNullSafe(F.col(f"`r_{c}`")))
+        return F.count_if(F.col("other").isNull() | ~F.col(texts[c]).eqNullSafe(F.col(f"other.{texts[c]}")))
 
     names = {n.lower() for n in named}
     counts = paired.agg(*(changed(c).alias(c) for c in spelled))

@@ -59,6 +59,18 @@ def test_singling_out_by_more_sets_than_a_word_has_bits(spark):
         assert (got["c1"], got["c4"], got["c6"], got["c1,c2"], got["c5,c6"]) == (0, 1, 0, 2, 0)
 
 
+def test_compared_tables_move_once(spark):
+    # Made-up rows: key 1 repeats, a key is NULL, keys 3 and 4 are on one side only.
+    before = spark.createDataFrame([(1, "a", "x"), (1, "b", "x"), (None, "c", None), (2, "d", "y"), (3, "e", "z")], "k int, A string, gone string")
+    after = spark.createDataFrame([(1, "b", 1), (1, "a", 1), (None, None, 1), (2, "d ", 1), (4, "e", 1)], "k int, a string, new int")
+    report = releases.compare_tables(before, after, ["k"], ["A", "GONE"])
+    assert plan_text(report, "simple").count("Exchange hashpartitioning") == 1
+    assert {tuple(r) for r in report.collect()} == {("k", False, 2, True), ("A", True, 4, False), ("gone", True, 6, False), ("new", False, 6, True)}
+    back = releases.compare_tables(after, before, ["k"], [])
+    assert {r.column_name.lower(): r.changed_rows for r in back.collect()} == {"k": 2, "a": 4, "gone": 6, "new": 6}
+    assert {r.changed_rows for r in releases.compare_tables(before, before, ["k"], []).collect()} == {0}
+
+
 def test_masking_gaps(spark):
     # Made-up audit rows: two maskings at the same latest time, an older one, a deleted one, one never written.
     def at(day):
