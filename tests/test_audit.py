@@ -137,6 +137,7 @@ def test_store_view_and_detail(spark, changes):
     store = audit.AuditStore.create(spark, spark.read.parquet(path))
     store.register_view("logevents_view")
     assert spark.sql("SELECT count(*) AS n FROM logevents_view WHERE log_name = 'L'").first().n == 11
+    spark.catalog.dropTempView("logevents_view")  # other tests list all names
     detail = {r.log_name: (r.change_rows, r.min_version, r.max_version, r.files > 0, r.bytes > 0)
               for r in store.detail().collect()}
     assert detail == {"L": (11, 0, 5, True, True), "l": (1, 0, 0, True, True)}
